@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import line_revenue
+from encore.functions import line_revenue, money_sum
 from encore.sources.store import StoreTables
 
 FULL_CATALOG = ("genre", "album", "artist")
@@ -59,6 +59,25 @@ def sales_lines(db: StoreTables, market: str | None = None, need: tuple[str, ...
     return lines.join(track_catalog(db, need), "track_id").withColumn("revenue", line_revenue())
 
 
+def track_revenue(db: StoreTables, market: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact line revenue per track (and per `by` invoice columns) of the
+    market's invoices.
+
+    Aggregating before the catalog join shrinks that join from one row per
+    line to one row per track, and the hot best-selling track is summed by
+    map-side partial aggregation instead of being joined line by line.
+    Catalog joins with unique keys only filter and label, so revenue per
+    catalog entity is the sum of these per-track figures.
+    """
+    inv = market_invoices(db, market).select("invoice_id", *by)
+    return (
+        db.invoice_line.select("invoice_id", "track_id", "quantity", "unit_price")
+        .join(inv, "invoice_id")
+        .groupBy("track_id", *by)
+        .agg(money_sum(line_revenue()).alias("revenue"))
+    )
+
+
 def sales_facts(db: StoreTables, market: str | None = None) -> DataFrame:
     """One enriched row per sold line with a genre, an album and an artist."""
     return sales_lines(db, market).select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import full_name, half_up_ratio, line_revenue, money_sum, to_double
-from encore.operators.catalog import FULL_CATALOG, market_invoices, sales_lines
+from encore.operators.catalog import FULL_CATALOG, track_catalog, track_revenue
 from encore.sources.store import StoreTables
 
 
@@ -23,10 +23,13 @@ def _top(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
     return df.orderBy(F.col(value).desc(), F.col(key).asc()).limit(n)
 
 
-def _revenue_by(db: StoreTables, market: str | None, key: str, name: str, need=FULL_CATALOG) -> DataFrame:
+def _revenue_by(db: StoreTables, market: str | None, key: str, name: str, need=FULL_CATALOG,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue per catalog `key` (with its `name`), from per-track totals."""
     return (
-        sales_lines(db, market, need)
-        .groupBy(key, name)
+        track_revenue(db, market, by)
+        .join(track_catalog(db, need), "track_id")
+        .groupBy(*by, key, name)
         .agg(money_sum("revenue").alias("revenue"))
     )
 
@@ -65,11 +68,11 @@ def market_leaders_report(db: StoreTables, market: str = "USA") -> DataFrame:
     The market's lines are enriched once; the three aggregates read that
     same plan and Spark reuses the shared exchange.
     """
-    lines = sales_lines(db, market)
+    per_track = track_revenue(db, market).join(track_catalog(db), "track_id")
     parts = []
     for level, key, name in (("track", "track_id", "track_name"), ("artist", "artist_id", "artist_name"),
                              ("genre", "genre_id", "genre_name")):
-        agg = lines.groupBy(key, name).agg(money_sum("revenue").alias("revenue"))
+        agg = per_track.groupBy(key, name).agg(money_sum("revenue").alias("revenue"))
         parts.append(
             _top(agg, "revenue", key, 1).select(
                 F.lit(level).alias("level"), F.col(key).alias("id"), F.col(name).alias("name"), "revenue"
@@ -116,10 +119,8 @@ def genre_revenue_rank(db: StoreTables, market: str = "USA") -> DataFrame:
 
 def genre_share_by_country(db: StoreTables) -> DataFrame:
     """Genre shares of line revenue for every non-NULL billing country at once."""
-    lines = sales_lines(db).filter(F.col("billing_country").isNotNull())
-    agg = lines.groupBy("billing_country", "genre_id", "genre_name").agg(
-        money_sum("revenue").alias("genre_revenue")
-    )
+    agg = _revenue_by(db, None, "genre_id", "genre_name", by=("billing_country",)) \
+        .filter(F.col("billing_country").isNotNull()).withColumnRenamed("revenue", "genre_revenue")
     total = F.sum("genre_revenue").over(Window.partitionBy("billing_country"))
     return agg.select(
         "billing_country", "genre_id", "genre_name", "genre_revenue",
@@ -133,10 +134,8 @@ def genre_share_by_country(db: StoreTables) -> DataFrame:
 
 def top_tracks_per_country(db: StoreTables) -> DataFrame:
     """Per non-NULL billing country, every track tied for the highest revenue."""
-    lines = sales_lines(db).filter(F.col("billing_country").isNotNull())
-    agg = lines.groupBy("billing_country", "track_id", "track_name").agg(
-        money_sum("revenue").alias("track_revenue")
-    )
+    agg = _revenue_by(db, None, "track_id", "track_name", by=("billing_country",)) \
+        .filter(F.col("billing_country").isNotNull()).withColumnRenamed("revenue", "track_revenue")
     w = Window.partitionBy("billing_country").orderBy(F.col("track_revenue").desc())
     return agg.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
 
@@ -144,15 +143,8 @@ def top_tracks_per_country(db: StoreTables) -> DataFrame:
 def top_genre_per_country(db: StoreTables, exclude: str = "USA") -> DataFrame:
     """Per billing country other than `exclude` (and not NULL), the genres tied
     for the highest line revenue; only the genre dimension is required."""
-    inv = db.invoice.filter(F.col("billing_country") != F.lit(exclude))
-    lines = (
-        db.invoice_line.join(inv.select("invoice_id", "billing_country"), "invoice_id")
-        .join(db.track.select("track_id", "genre_id"), "track_id")
-        .join(F.broadcast(db.genre.select("genre_id", F.col("name").alias("genre_name"))), "genre_id")
-    )
-    agg = lines.groupBy("billing_country", "genre_id", "genre_name").agg(
-        money_sum(line_revenue()).alias("revenue")
-    )
+    kept = db.replace(invoice=db.invoice.filter(F.col("billing_country") != F.lit(exclude)))
+    agg = _revenue_by(kept, None, "genre_id", "genre_name", need=("genre",), by=("billing_country",))
     w = Window.partitionBy("billing_country").orderBy(F.col("revenue").desc())
     return (
         agg.withColumn("ranking", F.rank().over(w).cast("bigint"))
@@ -175,11 +167,11 @@ def top_customers_per_country(db: StoreTables, n: int = 5) -> DataFrame:
 
 
 def _customer_track_revenue(db: StoreTables) -> DataFrame:
-    inv = db.invoice.select("invoice_id", "customer_id").join(
-        db.patron.select("customer_id"), "customer_id", "left_semi"
+    per_track = track_revenue(db, None, by=("customer_id",))
+    return (
+        per_track.join(db.track.select("track_id"), "track_id", "left_semi")
+        .join(db.patron.select("customer_id"), "customer_id", "left_semi")
     )
-    lines = db.invoice_line.join(inv, "invoice_id").join(db.track.select("track_id"), "track_id", "left_semi")
-    return lines.groupBy("customer_id", "track_id").agg(money_sum(line_revenue()).alias("revenue"))
 
 
 def top_track_per_customer(db: StoreTables, ascending: bool = False) -> DataFrame:
@@ -202,13 +194,19 @@ def top_track_per_customer(db: StoreTables, ascending: bool = False) -> DataFram
 # ---------------------------------------------------------------- catalog-only and header reports
 
 
+def _all_lines_by_track(db: StoreTables) -> DataFrame:
+    """Line revenue per track over every line, whether or not its invoice exists."""
+    return db.invoice_line.groupBy("track_id").agg(money_sum(line_revenue()).alias("revenue"))
+
+
 def media_type_revenue(db: StoreTables) -> DataFrame:
     """Line revenue per media type over all lines (no invoice needed)."""
     mt = F.broadcast(db.media_type.select("media_type_id", F.col("name").alias("media_name")))
-    lines = db.invoice_line.join(db.track.select("track_id", "media_type_id"), "track_id").join(mt, "media_type_id")
+    per_track = _all_lines_by_track(db).join(db.track.select("track_id", "media_type_id"), "track_id")
     return (
-        lines.groupBy("media_type_id", "media_name")
-        .agg(money_sum(line_revenue()).alias("revenue"))
+        per_track.join(mt, "media_type_id")
+        .groupBy("media_type_id", "media_name")
+        .agg(money_sum("revenue").alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("media_type_id").asc())
     )
 
@@ -293,7 +291,7 @@ def album_promotion_candidates(db: StoreTables, market: str = "USA", n: int = 3)
     market yields no rows. Market albums are removed with an anti join, in
     which a NULL album_id excludes nothing.
     """
-    market_sales = sales_lines(db, market, need=("genre",))
+    market_sales = track_revenue(db, market).join(track_catalog(db, ("genre",)), "track_id")
     top_genre = (
         market_sales.groupBy("genre_id").agg(money_sum("revenue").alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("genre_id").asc()).limit(1)
@@ -311,8 +309,12 @@ def album_promotion_candidates(db: StoreTables, market: str = "USA", n: int = 3)
         .join(genre_albums, "album_id", "left_semi")
         .join(sold_in_market, "album_id", "left_anti")
     )
-    album_lines = db.invoice_line.join(db.track.select("track_id", "album_id"), "track_id")
-    revenue = album_lines.groupBy("album_id").agg(money_sum(line_revenue()).alias("revenue"))
+    revenue = (
+        _all_lines_by_track(db)
+        .join(db.track.select("track_id", "album_id"), "track_id")
+        .groupBy("album_id")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
     return _top(candidates.join(revenue, "album_id"), "revenue", "album_id", n).select(
         "album_id", "title", "revenue"
     )
