@@ -6,10 +6,13 @@ a DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import affinity, catalog, cleaning, habits, leaderboards, quality, retention
 from encore.sources.store import load_store, read_table
+from encore.streaming import incremental
 
 
 def sales_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,3 +219,40 @@ def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invoice_total_reconciliation(load_store(spark, folder))
+
+
+# ---------------------------------------------------------------- maintained by streaming
+
+
+def _stream_source(folder: str, table: str) -> str:
+    """A file pattern matching the table's Parquet file or folder; streaming
+    file sources list a pattern rather than open a single file."""
+    return os.path.join(folder, f"{table}.parque[t]")
+
+
+def dedupe_invoice_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = incremental.StreamPaths.fresh(spark, "dedupe_invoice_lines")
+    lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
+    incremental.run_changes(incremental.dedupe_lines_changes(lines), paths)
+    return incremental.read_deduped_lines(spark, paths)
+
+
+def monthly_sales_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = incremental.StreamPaths.fresh(spark, "monthly_sales_trend")
+    lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
+    incremental.run_changes(incremental.monthly_changes(lines, read_table(spark, folder, "invoice")), paths)
+    return incremental.read_monthly(spark, paths)
+
+
+def revenue_by_geography_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = incremental.StreamPaths.fresh(spark, "revenue_by_geography")
+    invoices = incremental.read_stream(spark, _stream_source(folder, "invoice"), "invoice")
+    incremental.run_changes(incremental.geography_changes(invoices), paths)
+    return incremental.read_geography(spark, paths)
+
+
+def track_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    paths = incremental.StreamPaths.fresh(spark, "track_revenue")
+    lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
+    incremental.run_changes(incremental.track_changes(lines), paths)
+    return incremental.read_track_revenue(spark, paths)
