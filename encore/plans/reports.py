@@ -7,10 +7,13 @@ a DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, catalog, cleaning, habits, leaderboards, quality, retention
+from encore.operators import affinity, catalog, cleaning, habits, leaderboards, quality, retention, sketches
+from encore.plans import jobs
+from encore.session import checkpoint_root
 from encore.sources.store import load_store, read_table
 from encore.streaming import incremental
 
@@ -256,3 +259,50 @@ def track_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
     incremental.run_changes(incremental.track_changes(lines), paths)
     return incremental.read_track_revenue(spark, paths)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_monthly_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_buyers(load_store(spark, folder))
+
+
+def invoice_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.invoice_total_quantiles(load_store(spark, folder))
+
+
+def heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_tracks(load_store(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs that write tables
+
+
+def _output_folder(spark: SparkSession, name: str) -> str:
+    return os.path.join(checkpoint_root(spark), "outputs", name, uuid.uuid4().hex)
+
+
+def clean_sales_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.clean_sales_tables(spark, folder, _output_folder(spark, "clean_sales_tables"))
+
+
+def store_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    analysis = {
+        "dedupe_invoice_lines": dedupe_invoice_lines, "dedupe_playlists": dedupe_playlists,
+        "prune_playlist_tracks": prune_playlist_tracks, "top_tracks": top_tracks, "top_artists": top_artists,
+        "top_genres": top_genres, "customers_by_country": customers_by_country,
+        "revenue_by_geography": revenue_by_geography, "top_cities": top_cities,
+        "top_customers_per_country": top_customers_per_country, "top_track_per_customer": top_track_per_customer,
+        "monthly_sales_trend": monthly_sales_trend, "annual_churn_rate": annual_churn_rate,
+        "genre_revenue_share": genre_revenue_share, "genre_revenue_rank": genre_revenue_rank,
+        "multi_genre_customers": multi_genre_customers, "lapsed_customers": lapsed_customers,
+        "album_promotion_candidates": album_promotion_candidates, "top_genre_per_country": top_genre_per_country,
+        "tenure_phase_habits": tenure_phase_habits, "genre_affinity": genre_affinity,
+        "album_affinity": album_affinity, "artist_affinity": artist_affinity, "country_habits": country_habits,
+        "country_churn_rate": country_churn_rate, "segment_churn_risk": segment_churn_risk,
+        "clv_by_churn_status": clv_by_churn_status, "clv_by_frequency_segment": clv_by_frequency_segment,
+        "add_album_release_year": add_album_release_year, "country_spend_profile": country_spend_profile,
+        "media_type_revenue": media_type_revenue,
+    }
+    return jobs.store_analysis_run(spark, folder, _output_folder(spark, "store_analysis_run"), analysis)
