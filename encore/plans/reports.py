@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, catalog, cleaning, habits, leaderboards, quality, retention, sketches
+from encore.operators import affinity, catalog, cleaning, habits, leaderboards, models, quality, retention, sketches
 from encore.plans import jobs
 from encore.session import checkpoint_root
 from encore.sources.store import load_store, read_table
@@ -306,3 +306,18 @@ def store_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         "media_type_revenue": media_type_revenue,
     }
     return jobs.store_analysis_run(spark, folder, _output_folder(spark, "store_analysis_run"), analysis)
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_kmeans_segments(load_store(spark, folder))
+
+
+def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.track_recommendations(load_store(spark, folder))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_propensity(load_store(spark, folder))
