@@ -64,10 +64,18 @@ def purchase_strength(db: StoreTables) -> DataFrame:
     return lines.groupBy("customer_id", "track_id").agg(F.sum("quantity").cast("float").alias("strength"))
 
 
-def _dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
-    """Map distinct ids to dense 0..n-1 integers, as ALS needs int ids.
-    zipWithIndex numbers rows partition by partition without a shuffle to one place."""
+def _int_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
+    """(id, int id) for every distinct id, as ALS needs int ids.
+
+    Ids that already lie in [0, 2^31) are used as they are (checked with one
+    scalar aggregate); otherwise distinct ids are numbered densely with
+    zipWithIndex, which numbers partition by partition without gathering
+    the ids in one place.
+    """
     distinct = ids.select(col).distinct()
+    lo, hi = ids.agg(F.min(col), F.max(col)).first()
+    if lo is None or (lo >= 0 and hi < 2 ** 31):
+        return distinct.select(col, F.col(col).cast("int").alias(out))
     return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF([col, out])
 
 
@@ -77,22 +85,22 @@ def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: flo
     an implicit-feedback ALS model of all customers' purchases.
 
     A customer who bought b tracks needs n + b candidates to be sure of n
-    unbought ones, so customers are bucketed by b (powers of two) and each
+    unbought ones, so customers are bucketed by b (powers of four) and each
     bucket is scored with its own bounded candidate count.
     """
     strength = purchase_strength(db)
-    users = _dense_index(strength, "customer_id", "_u")
-    items = _dense_index(strength, "track_id", "_i")
+    users = _int_ids(strength, "customer_id", "_u")
+    items = _int_ids(strength, "track_id", "_i")
     data = strength.join(users, "customer_id").join(items, "track_id")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank, regParam=reg,
               alpha=alpha, seed=seed, nonnegative=True, coldStartStrategy="drop", maxIter=10)
     model = als.fit(data)
     bought = data.groupBy("_u").agg(F.count(F.lit(1)).alias("_b"))
-    bucketed = bought.withColumn("_bucket", F.ceil(F.log2(F.greatest(F.col("_b"), F.lit(1)))).cast("int"))
+    bucketed = bought.withColumn("_bucket", F.ceil(F.log(4.0, F.greatest(F.col("_b"), F.lit(1)))).cast("int"))
     parts = []
     for (bucket,) in bucketed.select("_bucket").distinct().collect():
         subset = bucketed.filter(F.col("_bucket") == bucket).select("_u")
-        recs = model.recommendForUserSubset(subset, n + (1 << bucket))
+        recs = model.recommendForUserSubset(subset, n + 4 ** bucket)
         parts.append(recs.select("_u", F.explode("recommendations").alias("_r")))
     scored = parts[0]
     for p in parts[1:]:
