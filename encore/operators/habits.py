@@ -178,11 +178,12 @@ def multi_genre_customers(db: StoreTables, min_genres: int = 3) -> DataFrame:
 
 def lapsed_customers(db: StoreTables, months: int = 3) -> DataFrame:
     """Customers whose last purchase + `months` is strictly before the latest
-    purchase in the data (both over invoices with a patron row)."""
-    inv = db.invoice.select("customer_id", "invoice_date").join(
-        db.patron.select("customer_id"), "customer_id", "left_semi"
-    )
-    end = inv.agg(F.max("invoice_date")).scalar()
-    last = inv.groupBy("customer_id").agg(F.max("invoice_date").alias("_last"))
-    keep = last.filter(add_months_ts("_last", months) < end).select("customer_id")
-    return keep.join(db.patron.select("customer_id", full_name().alias("full_name")), "customer_id")
+    purchase in the data (both over invoices with a patron row).
+
+    The last purchase is aggregated per customer before meeting the patron
+    table; the end of the data is the maximum over those customers.
+    """
+    last = db.invoice.groupBy("customer_id").agg(F.max("invoice_date").alias("_last"))
+    known = last.join(db.patron.select("customer_id", full_name().alias("full_name")), "customer_id")
+    end = known.agg(F.max("_last")).scalar()
+    return known.filter(add_months_ts("_last", months) < end).select("customer_id", "full_name")

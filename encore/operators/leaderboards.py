@@ -62,6 +62,15 @@ def top_genres(db: StoreTables, market: str = "USA", n: int = 1) -> DataFrame:
     )
 
 
+def top_albums(db: StoreTables, market: str = "USA", n: int = 1) -> DataFrame:
+    """The n albums with the highest line revenue in one market; ties go to
+    the lower album_id. Same line set as the other leaderboards."""
+    agg = _revenue_by(db, market, "album_id", "title")
+    return _top(agg, "revenue", "album_id", n).select(
+        "album_id", "title", F.col("revenue").alias("album_revenue")
+    )
+
+
 def market_leaders_report(db: StoreTables, market: str = "USA") -> DataFrame:
     """Best track, artist and genre of one market as a three-row report.
 
@@ -155,14 +164,18 @@ def top_genre_per_country(db: StoreTables, exclude: str = "USA") -> DataFrame:
 
 def top_customers_per_country(db: StoreTables, n: int = 5) -> DataFrame:
     """Per billing country, customers ranked by header revenue (ties share a
-    rank); rows with rank <= n. Invoices without a patron row are left out."""
-    inv = db.invoice.join(db.patron.select("customer_id"), "customer_id", "left_semi")
-    agg = inv.groupBy("billing_country", "customer_id").agg(money_sum("total").alias("revenue"))
+    rank); rows with rank <= n. Invoices without a patron row are left out.
+
+    Invoices are summed per (country, customer) first; only that aggregate
+    meets the patron table, which also supplies the names.
+    """
+    agg = db.invoice.groupBy("billing_country", "customer_id").agg(money_sum("total").alias("revenue"))
+    named = agg.join(db.patron.select("customer_id", full_name().alias("full_name")), "customer_id")
     w = Window.partitionBy("billing_country").orderBy(F.col("revenue").desc())
-    ranked = agg.withColumn("ranking", F.rank().over(w).cast("bigint")).filter(F.col("ranking") <= n)
-    names = db.patron.select("customer_id", full_name().alias("full_name"))
-    return ranked.join(names, "customer_id").select(
-        "billing_country", "customer_id", "full_name", "revenue", "ranking"
+    return (
+        named.withColumn("ranking", F.rank().over(w).cast("bigint"))
+        .filter(F.col("ranking") <= n)
+        .select("billing_country", "customer_id", "full_name", "revenue", "ranking")
     )
 
 
@@ -199,6 +212,16 @@ def _all_lines_by_track(db: StoreTables) -> DataFrame:
     return db.invoice_line.groupBy("track_id").agg(money_sum(line_revenue()).alias("revenue"))
 
 
+def track_sales(db: StoreTables) -> DataFrame:
+    """Lines, units and line revenue per track_id over all lines as given,
+    whether or not the track or the invoice exists."""
+    return db.invoice_line.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        money_sum(line_revenue()).alias("revenue"),
+    )
+
+
 def media_type_revenue(db: StoreTables) -> DataFrame:
     """Line revenue per media type over all lines (no invoice needed)."""
     mt = F.broadcast(db.media_type.select("media_type_id", F.col("name").alias("media_name")))

@@ -38,6 +38,10 @@ def top_genres(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboards.top_genres(load_store(spark, folder))
 
 
+def top_albums(spark: SparkSession, folder: str) -> DataFrame:
+    return leaderboards.top_albums(load_store(spark, folder))
+
+
 def market_leaders_report(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboards.market_leaders_report(load_store(spark, folder))
 
@@ -74,6 +78,10 @@ def top_track_per_customer_as_written(spark: SparkSession, folder: str) -> DataF
     return leaderboards.top_track_per_customer(load_store(spark, folder), ascending=True)
 
 
+def track_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return leaderboards.track_sales(load_store(spark, folder))
+
+
 def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboards.media_type_revenue(load_store(spark, folder))
 
