@@ -251,8 +251,8 @@ def dedupe_invoice_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_sales_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = incremental.StreamPaths.fresh(spark, "monthly_sales_trend")
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
-    incremental.run_changes(incremental.monthly_changes(lines, read_table(spark, folder, "invoice")), paths)
-    return incremental.read_monthly(spark, paths)
+    incremental.run_changes(incremental.monthly_changes(lines), paths)
+    return incremental.read_monthly(spark, paths, read_table(spark, folder, "invoice"))
 
 
 def revenue_by_geography_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,24 +110,26 @@ def read_deduped_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # ---------------------------------------------------------------- monthly trend
 
 
-def monthly_changes(lines: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Running lines and line revenue per invoice and its calendar month.
-    The invoice header is a static table joined to each micro-batch."""
-    inv = invoice.select(
-        "invoice_id",
-        F.year("invoice_date").alias("purchase_year"),
-        F.month("invoice_date").alias("purchase_month"),
-    )
-    return (
-        lines.join(inv, "invoice_id")
-        .groupBy("purchase_year", "purchase_month", "invoice_id")
-        .agg(F.count(F.lit(1)).alias("lines"), money_sum(line_revenue()).alias("revenue"))
+def monthly_changes(lines: DataFrame) -> DataFrame:
+    """Running line count and line revenue per invoice.
+
+    The stream carries no join: the invoice's month is looked up once, when
+    the maintained table is read, instead of joining every micro-batch to
+    the whole invoice table.
+    """
+    return lines.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum(line_revenue()).alias("revenue")
     )
 
 
-def read_monthly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    per_invoice = latest(spark, paths.table, ["purchase_year", "purchase_month", "invoice_id"], ["lines", "revenue"])
-    return per_invoice.groupBy("purchase_year", "purchase_month").agg(
+def read_monthly(spark: SparkSession, paths: StreamPaths, invoice: DataFrame) -> DataFrame:
+    """Monthly rows: per-invoice totals joined to their invoice (lines of a
+    missing invoice drop out) and rolled up by calendar month."""
+    per_invoice = latest(spark, paths.table, ["invoice_id"], ["lines", "revenue"])
+    dated = per_invoice.join(invoice.select("invoice_id", "invoice_date"), "invoice_id")
+    return dated.groupBy(
+        F.year("invoice_date").alias("purchase_year"), F.month("invoice_date").alias("purchase_month")
+    ).agg(
         F.count(F.lit(1)).alias("sales_count"),
         money_sum("revenue").alias("revenue_gen"),
         F.sum("lines").cast("bigint").alias("tracks_bought"),

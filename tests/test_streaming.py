@@ -84,9 +84,9 @@ def test_monthly_and_track_streams_equal_batch(spark, tmp_path):
     monthly = incremental.StreamPaths.under(str(tmp_path / "out"), "monthly")
     tracks = incremental.StreamPaths.under(str(tmp_path / "out"), "tracks")
     stream = incremental.read_stream(spark, str(src), "invoice_line", max_files_per_trigger=1)
-    incremental.run_changes(incremental.monthly_changes(stream, db.invoice), monthly)
+    incremental.run_changes(incremental.monthly_changes(stream), monthly)
     incremental.run_changes(incremental.track_changes(stream), tracks)
-    assert _sorted(incremental.read_monthly(spark, monthly)) == _sorted(leaderboards.monthly_sales_trend(db))
+    assert _sorted(incremental.read_monthly(spark, monthly, db.invoice)) == _sorted(leaderboards.monthly_sales_trend(db))
     from pyspark.sql import functions as F
     expected = db.invoice_line.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("units"),
