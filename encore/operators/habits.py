@@ -187,3 +187,25 @@ def lapsed_customers(db: StoreTables, months: int = 3) -> DataFrame:
     known = last.join(db.patron.select("customer_id", full_name().alias("full_name")), "customer_id")
     end = known.agg(F.max("_last")).scalar()
     return known.filter(add_months_ts("_last", months) < end).select("customer_id", "full_name")
+
+
+def customer_country_moves(db: StoreTables) -> DataFrame:
+    """Customers billed in more than one non-NULL billing country: how many,
+    and the country and time of their first and last such invoice in
+    (invoice_date, invoice_id) order.
+
+    These are the customers whose churn the per-country churn rate splits
+    across countries. One map-side combined aggregation per customer.
+    """
+    inv = db.invoice.filter(F.col("billing_country").isNotNull())
+    order = F.struct("invoice_date", "invoice_id")
+    agg = inv.groupBy("customer_id").agg(
+        F.count_distinct("billing_country").alias("countries"),
+        F.min_by("billing_country", order).alias("first_country"),
+        F.min("invoice_date").alias("first_date"),
+        F.max_by("billing_country", order).alias("last_country"),
+        F.max("invoice_date").alias("last_date"),
+    )
+    return agg.filter(F.col("countries") >= 2).select(
+        "customer_id", "countries", "first_country", "first_date", "last_country", "last_date"
+    )

@@ -134,6 +134,10 @@ def multi_genre_customers(spark: SparkSession, folder: str) -> DataFrame:
     return habits.multi_genre_customers(load_store(spark, folder))
 
 
+def customer_country_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.customer_country_moves(load_store(spark, folder))
+
+
 def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
     return habits.lapsed_customers(load_store(spark, folder))
 
