@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def check_sql(name: str) -> str | None:
     """The SQL text for report `name`, or None if it has none."""
     f = resources.files(__name__).joinpath(f"{name}.sql")
     return f.read_text(encoding="utf-8") if f.is_file() else None

@@ -4,7 +4,7 @@ that statement run in DuckDB over the same files."""
 import pytest
 
 from encore.compare import diff_report
-from encore.operators.sql import names, reference_sql
+from encore.operators.sql import names, check_sql
 from encore.plans import reports
 from tests.conftest import data_folder
 
@@ -14,11 +14,11 @@ from tests.conftest import data_folder
 def test_report_matches_sql(spark, name, folder):
     d = data_folder(folder)
     df = getattr(reports, name)(spark, d)
-    assert diff_report(df, reference_sql(name), d) is None
+    assert diff_report(df, check_sql(name), d) is None
 
 
 @pytest.mark.parametrize("name", ["top_cities", "media_type_revenue", "customers_by_country"])
 def test_ordered_reports_keep_their_order(spark, name):
     d = data_folder("sf0.01")
     df = getattr(reports, name)(spark, d)
-    assert diff_report(df, reference_sql(name), d, ordered=True) is None
+    assert diff_report(df, check_sql(name), d, ordered=True) is None
