@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import complete_months, plus_one_year
 from encore.operators.habits import baskets, habit_measures
+from encore.session import checkpoint_root
 from encore.sources.store import StoreTables
 
 HABIT_FEATURES = ["frequency", "avg_basket_size", "avg_amount"]
@@ -92,8 +93,12 @@ def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: flo
     users = _int_ids(strength, "customer_id", "_u")
     items = _int_ids(strength, "track_id", "_i")
     data = strength.join(users, "customer_id").join(items, "track_id")
+    # Iterations checkpoint their factors to the shared checkpoint folder, so
+    # a lost executor costs a few iterations, not the whole lineage.
+    checkpoint_root(strength.sparkSession)
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank, regParam=reg,
-              alpha=alpha, seed=seed, nonnegative=True, coldStartStrategy="drop", maxIter=10)
+              alpha=alpha, seed=seed, nonnegative=True, coldStartStrategy="drop", maxIter=10,
+              checkpointInterval=4)
     model = als.fit(data)
     bought = data.groupBy("_u").agg(F.count(F.lit(1)).alias("_b"))
     bucketed = bought.withColumn("_bucket", F.ceil(F.log(4.0, F.greatest(F.col("_b"), F.lit(1)))).cast("int"))
