@@ -84,20 +84,25 @@ def duplicate_row_profile(db: StoreTables) -> DataFrame:
 def referential_integrity_check(db: StoreTables) -> DataFrame:
     """Per reference child.column -> parent: child rows, NULL references,
     references to a missing parent key and the distinct missing ids.
-    Orphans are reported, never dropped."""
+    Orphans are reported, never dropped.
+
+    Child rows are first counted per referenced value (map-side combined),
+    so the parent lookup joins one row per distinct id rather than one per
+    child row, and a hot id such as the best-selling track is a single row.
+    """
     parts = []
     for child, column, parent in REFERENCES:
         pdf = getattr(db, parent)
         keys = pdf.select(F.col(pdf.columns[0]).alias("_key")).distinct().withColumn("_hit", F.lit(True))
-        c = getattr(db, child).select(F.col(column).alias("_ref"))
-        joined = c.join(keys, c["_ref"] == keys["_key"], "left")
+        per_value = getattr(db, child).groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+        joined = per_value.join(keys, per_value["_ref"] == keys["_key"], "left")
         orphan = F.col("_ref").isNotNull() & F.col("_hit").isNull()
         parts.append(joined.agg(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
-            F.count(F.lit(1)).alias("child_rows"),
-            F.coalesce(F.sum(F.col("_ref").isNull().cast("long")), F.lit(0)).cast("bigint").alias("null_refs"),
-            F.coalesce(F.sum(orphan.cast("long")), F.lit(0)).cast("bigint").alias("orphan_refs"),
-            F.count_distinct(F.when(orphan, F.col("_ref"))).alias("orphan_ids"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_refs"),
+            F.count(F.when(orphan, F.lit(1))).alias("orphan_ids"),
         ))
     return _union(parts)
 

@@ -31,6 +31,13 @@ def test_no_python_in_the_hot_path(spark):
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
-def test_per_group_top_is_limited_before_the_shuffle(spark):
-    text = plan_text(reports.top_customers_per_country(spark, data_folder("sf0.001")))
-    assert "WindowGroupLimit" in text
+@pytest.mark.parametrize("name", ["top_customers_per_country", "top_tracks_per_country", "top_genre_per_country",
+                                  "top_track_per_customer", "top_track_per_customer_as_written"])
+def test_per_group_top_is_limited_before_the_shuffle(spark, name):
+    text = plan_text(getattr(reports, name)(spark, data_folder("sf0.001")))
+    assert text.count("WindowGroupLimit") >= 2
+
+
+def test_dedupe_has_no_window(spark):
+    for name in ["dedupe_invoice_lines", "dedupe_playlists", "prune_playlist_tracks"]:
+        assert "Window" not in plan_text(getattr(reports, name)(spark, data_folder("sf0.001")))
