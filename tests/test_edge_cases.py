@@ -146,3 +146,54 @@ def test_empty_inputs_keep_schemas(spark):
         assert df.count() == 0 and len(df.columns) > 0
     assert cleaning.add_album_release_year(table(spark, "album", [])).schema.fieldNames() == \
         SCHEMAS["album"].fieldNames() + ["ReleaseYear"]
+
+
+def test_equal_city_revenue_orders_fewer_invoices_first(spark):
+    inv = [{"invoice_id": i, "customer_id": 1, "billing_country": "X", "billing_city": c,
+            "invoice_date": dt.datetime(2020, 1, 1), "total": D(t)}
+           for i, (c, t) in enumerate([("B", "3.00"), ("B", "3.00"), ("A", "2.00"), ("A", "2.00"), ("A", "2.00")])]
+    got = [r.billing_city for r in leaderboards.top_cities(store(spark, invoice=inv)).collect()]
+    assert got == ["B", "A"]
+
+
+def _catalog_db(spark, lines, tracks, invoices):
+    return store(
+        spark,
+        invoice=invoices,
+        invoice_line=[{"invoice_line_id": n, "invoice_id": i, "track_id": t, "unit_price": D(a), "quantity": 1}
+                      for n, (i, t, a) in enumerate(lines)],
+        track=tracks,
+        genre=[{"genre_id": 1, "name": "G1"}, {"genre_id": 2, "name": "G2"}],
+        album=[{"album_id": a, "title": f"A{a}", "artist_id": 1} for a in (10, 20, 30)],
+        artist=[{"artist_id": 1, "name": "R"}],
+    )
+
+
+def test_album_less_track_is_dropped_by_full_catalog_reports_only(spark):
+    tracks = [{"track_id": 1, "name": "T1", "album_id": None, "genre_id": 1, "unit_price": D("1")},
+              {"track_id": 2, "name": "T2", "album_id": 10, "genre_id": 2, "unit_price": D("1")}]
+    inv = [{"invoice_id": 1, "customer_id": 1, "billing_country": "X", "invoice_date": dt.datetime(2020, 1, 1),
+            "total": D("0")},
+           {"invoice_id": 2, "customer_id": 1, "billing_country": None, "invoice_date": dt.datetime(2020, 1, 1),
+            "total": D("0")}]
+    db = _catalog_db(spark, [(1, 1, "5.00"), (1, 2, "1.00"), (2, 2, "9.00")], tracks, inv)
+    assert [tuple(r) for r in leaderboards.top_tracks(db, market="X").collect()] == [("T2", D("1.00"))]
+    per_country = [(r.country, r.genre_id) for r in leaderboards.top_genre_per_country(db).collect()]
+    assert per_country == [("X", 1)]
+
+
+def test_null_album_market_sale_excludes_nothing(spark):
+    tracks = [{"track_id": 1, "name": "T1", "album_id": None, "genre_id": 1, "unit_price": D("1")},
+              {"track_id": 2, "name": "T2", "album_id": 10, "genre_id": 1, "unit_price": D("1")},
+              {"track_id": 3, "name": "T3", "album_id": 20, "genre_id": 1, "unit_price": D("1")},
+              {"track_id": 4, "name": "T4", "album_id": 20, "genre_id": 2, "unit_price": D("1")},
+              {"track_id": 5, "name": "T5", "album_id": 30, "genre_id": 2, "unit_price": D("1")}]
+    inv = [{"invoice_id": 1, "customer_id": 1, "billing_country": "USA", "invoice_date": dt.datetime(2020, 1, 1),
+            "total": D("0")},
+           {"invoice_id": 2, "customer_id": 1, "billing_country": "FR", "invoice_date": dt.datetime(2020, 1, 1),
+            "total": D("0")}]
+    lines = [(1, 1, "4.00"), (1, 2, "1.00"), (2, 3, "2.00"), (2, 4, "7.00"), (2, 5, "8.00")]
+    got = [tuple(r) for r in leaderboards.album_promotion_candidates(_catalog_db(spark, lines, tracks, inv)).collect()]
+    # Genre 1 leads the USA; album 10 sold there; album 20 has a genre-1 track and
+    # earns 9.00 over all its tracks; album 30 has no genre-1 track.
+    assert got == [(20, "A20", D("9.00"))]
