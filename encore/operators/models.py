@@ -80,6 +80,9 @@ def _int_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
     return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF([col, out])
 
 
+RECOMMENDATION_SCHEMA = "customer_id bigint, track_id bigint, score double, rank int"
+
+
 def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: float = 0.05,
                           alpha: float = 20.0, seed: int = 42) -> DataFrame:
     """Top-n tracks per customer among tracks they have not bought, scored by
@@ -90,6 +93,9 @@ def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: flo
     bucket is scored with its own bounded candidate count.
     """
     strength = purchase_strength(db)
+    spark = strength.sparkSession
+    if strength.isEmpty():
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
     users = _int_ids(strength, "customer_id", "_u")
     items = _int_ids(strength, "track_id", "_i")
     data = strength.join(users, "customer_id").join(items, "track_id")
@@ -177,11 +183,20 @@ def fit_churn_model(db: StoreTables, seed: int = 42):
 
 def churn_propensity(db: StoreTables) -> DataFrame:
     """Probability that each currently active customer churns within the next
-    year, scored as of the data end by a model trained one year earlier."""
+    year, scored as of the data end by a model trained one year earlier.
+    Without a training history (no customer active a year before the end)
+    there is nothing to learn from, and no rows are returned."""
+    days = _purchase_days(db)
+    end = days.agg(F.max("day")).first()[0]
+    empty = days.sparkSession.createDataFrame(
+        [], "customer_id bigint, " + ", ".join(f"{c} double" for c in CHURN_FEATURES) + ", churn_probability double"
+    )
+    if end is None or churn_features(days, F.add_months(F.lit(end), -12), end).isEmpty():
+        return empty
     model, _, days, end = fit_churn_model(db)
     now = churn_features(days, F.lit(end), end)
     scored = model.transform(now)
     return scored.select(
         "customer_id", *CHURN_FEATURES,
         vector_to_array("probability").getItem(1).alias("churn_probability"),
-    )
+    ).select(*empty.columns)

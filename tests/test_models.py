@@ -83,3 +83,10 @@ def test_churn_scores_are_probabilities_for_active_customers(spark):
     assert rows and all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert all(r.recency_days <= 366 for r in rows)
     assert len({r.customer_id for r in rows}) == len(rows)
+
+
+def test_models_return_empty_results_without_purchases(spark):
+    db = store(spark)
+    for fn in (models.track_recommendations, models.churn_propensity):
+        df = fn(db)
+        assert df.count() == 0 and len(df.columns) >= 4
