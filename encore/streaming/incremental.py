@@ -12,6 +12,13 @@ A batch replayed after a failure rewrites exactly its own folder, so a
 restarted job never counts a row twice. Readers take, per key, the row of
 the highest batch. Reading never depends on how the input was split into
 batches.
+
+`compact` writes the current state as a snapshot tagged with the last batch
+it covers and then records that batch in a one-row marker table. Readers
+take the marked snapshot plus only the batch folders after it (a partition
+filter, so older folders are not opened). Nothing is deleted; if a
+compaction stops before its marker is written, readers keep using the
+previous snapshot, which is still correct.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +47,14 @@ class StreamPaths:
     table: str
     checkpoint: str
 
+    @property
+    def snapshots(self) -> str:
+        return os.path.join(os.path.dirname(self.table), "snapshots")
+
+    @property
+    def marker(self) -> str:
+        return os.path.join(os.path.dirname(self.table), "snapshot_marker")
+
     @staticmethod
     def under(root: str, name: str) -> "StreamPaths":
         return StreamPaths(os.path.join(root, name, "table"), os.path.join(root, name, "checkpoint"))
@@ -87,13 +103,48 @@ def run_changes(aggregated: DataFrame, paths: StreamPaths, available_now: bool =
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
-def latest(spark: SparkSession, table_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current table: per key, the values written by the highest batch."""
-    changes = spark.read.parquet(table_path)
+def _marked_snapshot(spark: SparkSession, paths: StreamPaths) -> int | None:
+    try:
+        row = spark.read.parquet(paths.marker).first()
+    except AnalysisException:
+        return None
+    return None if row is None else int(row["batch"])
+
+
+def latest(spark: SparkSession, paths: StreamPaths, keys: list[str], values: list[str],
+           upto: int | None = None) -> DataFrame:
+    """Current table: per key, the values written by the highest batch
+    (up to batch `upto` when given), starting from the marked snapshot."""
+    changes = spark.read.parquet(paths.table)
+    if upto is not None:
+        changes = changes.filter(F.col("batch") <= upto)
+    snap = _marked_snapshot(spark, paths)
+    if snap is not None:
+        base = spark.read.parquet(os.path.join(paths.snapshots, f"batch={snap}")).withColumn("batch", F.lit(snap))
+        changes = changes.filter(F.col("batch") > snap).select(*base.columns).unionByName(base)
     best = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact(spark: SparkSession, paths: StreamPaths, keys: list[str], values: list[str]) -> int | None:
+    """Snapshot the state up to the last written batch and mark it; returns
+    that batch id (None when nothing has been written yet). Batches written
+    while it runs stay visible to readers."""
+    try:
+        last = spark.read.parquet(paths.table).agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    if last is None:
+        return None
+    snap = _marked_snapshot(spark, paths)
+    if snap is not None and snap >= last:
+        return snap
+    state = latest(spark, paths, keys, values, upto=int(last))
+    state.write.mode("overwrite").parquet(os.path.join(paths.snapshots, f"batch={last}"))
+    spark.createDataFrame([(int(last),)], "batch bigint").write.mode("overwrite").parquet(paths.marker)
+    return int(last)
+
+
 # ---------------------------------------------------------------- de-duplicated lines
 
 
@@ -102,8 +153,11 @@ def dedupe_lines_changes(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LINE_KEYS).agg(F.min("invoice_line_id").alias("invoice_line_id"))
 
 
+DEDUPE_KEYS, DEDUPE_VALUES = list(LINE_KEYS), ["invoice_line_id"]
+
+
 def read_deduped_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    t = latest(spark, paths.table, list(LINE_KEYS), ["invoice_line_id"])
+    t = latest(spark, paths, DEDUPE_KEYS, DEDUPE_VALUES)
     return t.select("invoice_line_id", *LINE_KEYS)
 
 
@@ -122,10 +176,13 @@ def monthly_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+MONTHLY_KEYS, MONTHLY_VALUES = ["invoice_id"], ["lines", "revenue"]
+
+
 def read_monthly(spark: SparkSession, paths: StreamPaths, invoice: DataFrame) -> DataFrame:
     """Monthly rows: per-invoice totals joined to their invoice (lines of a
     missing invoice drop out) and rolled up by calendar month."""
-    per_invoice = latest(spark, paths.table, ["invoice_id"], ["lines", "revenue"])
+    per_invoice = latest(spark, paths, MONTHLY_KEYS, MONTHLY_VALUES)
     dated = per_invoice.join(invoice.select("invoice_id", "invoice_date"), "invoice_id")
     return dated.groupBy(
         F.year("invoice_date").alias("purchase_year"), F.month("invoice_date").alias("purchase_month")
@@ -140,6 +197,7 @@ def read_monthly(spark: SparkSession, paths: StreamPaths, invoice: DataFrame) ->
 
 
 GEO_KEYS = ["billing_country", "billing_state", "billing_city"]
+GEO_VALUES = ["total_revenue", "number_of_invoices"]
 
 
 def geography_changes(invoices: DataFrame) -> DataFrame:
@@ -149,7 +207,7 @@ def geography_changes(invoices: DataFrame) -> DataFrame:
 
 
 def read_geography(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table, GEO_KEYS, ["total_revenue", "number_of_invoices"])
+    return latest(spark, paths, GEO_KEYS, GEO_VALUES)
 
 
 # ---------------------------------------------------------------- per-track revenue
@@ -165,5 +223,8 @@ def track_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+TRACK_KEYS, TRACK_VALUES = ["track_id"], ["line_count", "units", "revenue"]
+
+
 def read_track_revenue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest(spark, paths.table, ["track_id"], ["line_count", "units", "revenue"])
+    return latest(spark, paths, TRACK_KEYS, TRACK_VALUES)

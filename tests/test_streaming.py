@@ -6,6 +6,7 @@ from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from encore.operators import cleaning, leaderboards
 from encore.sources.store import SCHEMAS, load_store
@@ -87,8 +88,37 @@ def test_monthly_and_track_streams_equal_batch(spark, tmp_path):
     incremental.run_changes(incremental.monthly_changes(stream), monthly)
     incremental.run_changes(incremental.track_changes(stream), tracks)
     assert _sorted(incremental.read_monthly(spark, monthly, db.invoice)) == _sorted(leaderboards.monthly_sales_trend(db))
-    from pyspark.sql import functions as F
     expected = db.invoice_line.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"))
     assert _sorted(incremental.read_track_revenue(spark, tracks)) == _sorted(expected)
+
+
+def test_compaction_keeps_results_and_skips_old_batches(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    folder = data_folder("sf0.001")
+    db = load_store(spark, folder)
+    rows = [tuple(r) for r in db.invoice_line.collect()]
+    paths = incremental.StreamPaths.under(str(tmp_path / "out"), "tracks")
+    keys, values = incremental.TRACK_KEYS, incremental.TRACK_VALUES
+    assert incremental.compact(spark, paths, keys, values) is None
+
+    _write_parts(str(src), rows[: len(rows) // 2], SCHEMAS["invoice_line"], 3)
+    stream = incremental.read_stream(spark, str(src), "invoice_line", max_files_per_trigger=1)
+    incremental.run_changes(incremental.track_changes(stream), paths)
+    marked = incremental.compact(spark, paths, keys, values)
+    assert marked == 2
+    assert incremental.compact(spark, paths, keys, values) == 2
+
+    _write_parts(str(src), rows[len(rows) // 2:], SCHEMAS["invoice_line"], 2, start=3)
+    incremental.run_changes(incremental.track_changes(stream), paths)
+    got = incremental.read_track_revenue(spark, paths)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "(batch#" in plan
+    expected = db.invoice_line.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"))
+    assert _sorted(got) == _sorted(expected)
+    incremental.compact(spark, paths, keys, values)
+    assert _sorted(incremental.read_track_revenue(spark, paths)) == _sorted(expected)
