@@ -34,7 +34,7 @@ def customer_habit_features(db: StoreTables) -> DataFrame:
     return h.select("customer_id", *[F.col(c).cast("double").alias(c) for c in HABIT_FEATURES])
 
 
-def fit_customer_kmeans(db: StoreTables, k: int = 4, seed: int = 42, max_iter: int = 30):
+def fit_customer_kmeans(db: StoreTables, k: int = 4, seed: int = 42, max_iter: int = 20):
     """Fit standardised k-means on frequency, basket size and spend.
     Returns (fitted pipeline, features DataFrame)."""
     feats = customer_habit_features(db)

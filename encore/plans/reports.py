@@ -217,7 +217,8 @@ def prune_playlist_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_album_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.add_album_release_year(read_table(spark, folder, "album"))
+    """Writes the evolved album table and returns it as written."""
+    return jobs.write_album_with_release_year(spark, folder, _output_folder(spark, "add_album_release_year"))
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +257,7 @@ def monthly_sales_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = incremental.StreamPaths.fresh(spark, "monthly_sales_trend")
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
     incremental.run_changes(incremental.monthly_changes(lines), paths)
-    return incremental.read_monthly(spark, paths, read_table(spark, folder, "invoice"))
+    return incremental.publish_monthly(spark, paths, read_table(spark, folder, "invoice"))
 
 
 def revenue_by_geography_stream(spark: SparkSession, folder: str) -> DataFrame:

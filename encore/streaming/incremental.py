@@ -193,6 +193,15 @@ def read_monthly(spark: SparkSession, paths: StreamPaths, invoice: DataFrame) ->
     )
 
 
+def publish_monthly(spark: SparkSession, paths: StreamPaths, invoice: DataFrame) -> DataFrame:
+    """Write the current monthly rows to the `monthly` table beside the
+    change table (replacing the previous version) and return them as
+    written. Run it after each trigger or on a schedule."""
+    target = os.path.join(os.path.dirname(paths.table), "monthly")
+    read_monthly(spark, paths, invoice).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------------------- geography
 
 

@@ -88,6 +88,8 @@ def test_monthly_and_track_streams_equal_batch(spark, tmp_path):
     incremental.run_changes(incremental.monthly_changes(stream), monthly)
     incremental.run_changes(incremental.track_changes(stream), tracks)
     assert _sorted(incremental.read_monthly(spark, monthly, db.invoice)) == _sorted(leaderboards.monthly_sales_trend(db))
+    published = incremental.publish_monthly(spark, monthly, db.invoice)
+    assert _sorted(published) == _sorted(leaderboards.monthly_sales_trend(db))
     expected = db.invoice_line.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"))
