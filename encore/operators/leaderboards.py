@@ -341,3 +341,22 @@ def album_promotion_candidates(db: StoreTables, market: str = "USA", n: int = 3)
     return _top(candidates.join(revenue, "album_id"), "revenue", "album_id", n).select(
         "album_id", "title", "revenue"
     )
+
+
+def playlist_track_coverage(db: StoreTables) -> DataFrame:
+    """Per playlist with memberships: distinct member tracks, how many of
+    them ever sold (appear on any invoice line) and that share in percent
+    (2 dp, half-up), to find playlists worth promoting or pruning.
+
+    Memberships of playlists without a playlist row keep a NULL name.
+    Sold tracks are reduced to distinct ids before the membership join.
+    """
+    members = db.playlist_track.select("playlist_id", "track_id").distinct()
+    sold = db.invoice_line.select("track_id").distinct().withColumn("_sold", F.lit(1))
+    per_playlist = members.join(sold, "track_id", "left").groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("tracks"), F.count("_sold").alias("sold_tracks")
+    )
+    return per_playlist.join(db.playlist.select("playlist_id", "name"), "playlist_id", "left").select(
+        "playlist_id", "name", "tracks", "sold_tracks",
+        to_double(half_up_ratio(F.col("sold_tracks") * 100, F.col("tracks"), 2, scale=0)).alias("sold_percent"),
+    )

@@ -82,6 +82,10 @@ def track_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboards.track_sales(load_store(spark, folder))
 
 
+def playlist_track_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return leaderboards.playlist_track_coverage(load_store(spark, folder))
+
+
 def media_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboards.media_type_revenue(load_store(spark, folder))
 
