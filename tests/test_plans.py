@@ -41,3 +41,15 @@ def test_per_group_top_is_limited_before_the_shuffle(spark, name):
 def test_dedupe_has_no_window(spark):
     for name in ["dedupe_invoice_lines", "dedupe_playlists", "prune_playlist_tracks"]:
         assert "Window" not in plan_text(getattr(reports, name)(spark, data_folder("sf0.001")))
+
+
+@pytest.mark.parametrize("name,table,columns", [
+    ("customers_by_country", "patron", "struct<country:string>"),
+    ("revenue_by_geography", "invoice",
+     "struct<billing_city:string,billing_state:string,billing_country:string,total:decimal(12,2)>"),
+    ("monthly_sales_trend", "invoice", "struct<invoice_id:bigint,invoice_date:timestamp_ntz>"),
+])
+def test_scans_read_only_needed_columns(spark, name, table, columns):
+    text = plan_text(getattr(reports, name)(spark, data_folder("sf0.001")))
+    scans = [line for line in text.split("\n") if f"/{table}.parquet" in line]
+    assert scans and all(f"ReadSchema: {columns}" in line for line in scans)
