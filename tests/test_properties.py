@@ -59,3 +59,20 @@ def test_monthly_by_country_sums_to_monthly_trend(db):
         F.sum("sales_count").cast("bigint"), F.sum("revenue_gen").cast("decimal(38,2)"),
         F.sum("tracks_bought").cast("bigint"))
     assert _rows(by_country) == _rows(leaderboards.monthly_sales_trend(db))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collated_playlist_dedupe_matches_python_on_whole_table(spark, folder):
+    import unicodedata
+
+    def strip(t):
+        return "".join(c for c in unicodedata.normalize("NFD", t) if not unicodedata.category(c).startswith("M"))
+
+    pl = load_store(spark, data_folder(folder)).playlist
+    best = {}
+    for r in pl.collect():
+        key = None if r.name is None else strip(strip(r.name).casefold())
+        if key not in best or r.playlist_id < best[key][0]:
+            best[key] = (r.playlist_id, r.name)
+    got = sorted(tuple(r) for r in cleaning.dedupe_playlists_collated(pl).collect())
+    assert got == sorted(best.values(), key=lambda t: t[0])
