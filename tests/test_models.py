@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from encore.operators import models
 from encore.sources.store import load_store
@@ -90,3 +91,13 @@ def test_models_return_empty_results_without_purchases(spark):
     for fn in (models.track_recommendations, models.churn_propensity):
         df = fn(db)
         assert df.count() == 0 and len(df.columns) >= 4
+
+
+def test_recommendations_on_real_tables_skip_bought_tracks(spark):
+    db = load_store(spark, data_folder("sf0.001"))
+    recs = models.track_recommendations(db, n=5)
+    bought = models.purchase_strength(db).select("customer_id", "track_id")
+    assert recs.join(bought, ["customer_id", "track_id"]).count() == 0
+    per_customer = recs.groupBy("customer_id").agg(F.count("*").alias("n"))
+    assert per_customer.filter("n > 5").count() == 0
+    assert recs.select("customer_id").distinct().count() == bought.select("customer_id").distinct().count()
