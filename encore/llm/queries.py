@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, decontamination, language_model, quality, secret_scan, shards, simhash, token_store, toxicity
+from encore.llm import bpe, decontamination, language_model, quality, repeats, secret_scan, shards, simhash, token_store, toxicity
 from encore.sources.store import table_path
 
 
@@ -110,3 +110,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.scored(docs, docs.where(~held_out))
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes that repeat an earlier 100-byte string of the
+    corpus, and a digest of the others."""
+    found = repeats.with_repeats(documents(spark, folder).select("doc_id", "text"), length=100)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda a, x: a + x["end"] - x["start"])
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
