@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,20 @@ def build_session(master: str = "local[*]", app_name: str = "encore", shuffle_pa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The folder for intermediate and job data that every executor reaches.
 
-    On a cluster this must be set to storage every executor can reach. Only
-    when it is unset (a local session, a test) is a fresh local folder
-    created and recorded in the session.
+    It is the session's `spark.checkpoint.dir`, or else the directory already
+    set on the SparkContext. If neither is set, a local session gets a fresh
+    temporary folder, and on a cluster, where such a folder would scatter the
+    files over the executors' own disks, a RuntimeError says what to set.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on storage that all executors share")
         root = tempfile.mkdtemp(prefix="encore-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
