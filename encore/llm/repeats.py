@@ -12,7 +12,7 @@ question whether the factor has `length` bytes is whether their beginnings are
 equal. The suffixes of a large corpus don't fit the shuffle, so this is done in
 two steps, both exact:
 
-1. *Sampled suffixes.* Of each `length` bytes the 16 bytes with the smallest
+1. *Sampled suffixes.* Of each `length` bytes the 24 bytes with the smallest
    hash are the anchor. Successive strings with one anchor form a stretch, which
    is ordered as one suffix. Equal stretches are repeats as a whole. A string
    outside of them can repeat only if its anchor occurs in another stretch too,
@@ -39,7 +39,7 @@ from encore.llm.arrow_rows import with_computed
 from encore.llm.flat import U64, SpanHasher, mix, pieces, signed
 from encore.llm.shared import stored
 
-GRAM = 16
+GRAM = 24
 #: Room for the place of an anchor beside the upper bits of its hash.
 PLACE = U64((1 << 28) - 1)
 #: Suffixes that a task compares before it passes them on.
@@ -236,7 +236,7 @@ def _covered(runs: list[dict], length: int) -> list[tuple[int, int]]:
 
 def with_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id") -> DataFrame:
     """`docs` with `repeats`, the maximal spans of bytes of each text that lie
-    in a string of `length` (32 or more) bytes that also starts earlier, and
+    in a string of `length` (48 or more) bytes that also starts earlier, and
     `kept`, the bytes outside of them.
 
     Texts are taken whole, as UTF-8; null texts count as empty. Null ids come

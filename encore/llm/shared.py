@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from encore.session import checkpoint_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark, name: str) -> str:
     """A path for a new folder below the session's shared checkpoint folder."""
@@ -16,7 +18,13 @@ def new_folder(spark, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to shared storage once and read it back: later steps neither
-    repeat the work nor depend on the executors that did it."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    repeat the work nor depend on the executors that did it. The shuffle files
+    behind it are no longer needed then and are freed."""
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
