@@ -20,15 +20,14 @@ FULL_CATALOG = ("genre", "album", "artist")
 def track_catalog(db: StoreTables, need: tuple[str, ...] = FULL_CATALOG) -> DataFrame:
     """Tracks that have every dimension in `need` present in its table.
 
-    genre is a fixed 25-row table and is broadcast; album and artist grow
-    with the catalog, so their join strategy is left to adaptive execution,
-    which broadcasts only when the measured side is small.
+    Join strategies are left to adaptive execution, which broadcasts a side
+    only when it has measured it to be small.
     """
     t = db.track.select(
         "track_id", F.col("name").alias("track_name"), "album_id", "genre_id", "media_type_id"
     )
     if "genre" in need:
-        t = t.join(F.broadcast(db.genre.select("genre_id", F.col("name").alias("genre_name"))), "genre_id")
+        t = t.join(db.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
     if "album" in need or "artist" in need:
         albums = db.album.select("album_id", "title", "artist_id")
         if "artist" in need:
@@ -85,17 +84,3 @@ def sales_facts(db: StoreTables, market: str | None = None) -> DataFrame:
         "track_id", "track_name", "genre_id", "genre_name", "album_id", "title",
         "artist_id", "artist_name", "quantity", "unit_price", "revenue",
     )
-
-
-SALES_FACTS_SQL = """
-select il.invoice_line_id, il.invoice_id, i.customer_id, i.invoice_date, i.billing_country,
-       t.track_id, t.name as track_name, g.genre_id, g.name as genre_name, al.album_id, al.title,
-       ar.artist_id, ar.name as artist_name, il.quantity, il.unit_price,
-       cast(il.quantity * il.unit_price as decimal(23,2)) as revenue
-from invoice_line il
-join invoice i on i.invoice_id = il.invoice_id
-join track t on t.track_id = il.track_id
-join genre g on g.genre_id = t.genre_id
-join album al on al.album_id = t.album_id
-join artist ar on ar.artist_id = al.artist_id
-"""

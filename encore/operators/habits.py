@@ -10,7 +10,7 @@ large partial aggregate; no window ever holds one customer's invoices.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import (
@@ -209,3 +209,24 @@ def customer_country_moves(db: StoreTables) -> DataFrame:
     return agg.filter(F.col("countries") >= 2).select(
         "customer_id", "countries", "first_country", "first_date", "last_country", "last_date"
     )
+
+
+def repurchase_intervals(db: StoreTables) -> DataFrame:
+    """Per billing country, exact quantiles of the days between a customer's
+    consecutive purchase days.
+
+    An interval belongs to the country of the earlier day's last invoice.
+    Intervals are counted by length first, so the ranking sees one row for
+    each length, not one for each purchase.
+    """
+    days = db.invoice.groupBy("customer_id", F.to_date("invoice_date").alias("day")).agg(
+        F.max_by("billing_country", F.struct("invoice_date", "invoice_id")).alias("billing_country"))
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff(following, "day")).where("gap is not null")
+    counted = gaps.groupBy("billing_country", "gap").count()
+    country = Window.partitionBy("billing_country")
+    ranked = counted.select("billing_country", "gap", F.sum("count").over(country).alias("n"),
+                            F.sum("count").over(country.orderBy("gap")).alias("up_to"))
+    quantile = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("n") * percent, F.col("gap"))).cast("int")
+    return ranked.groupBy("billing_country").agg(
+        F.max("n").alias("interval_count"), *[quantile(p).alias(f"p{p}_days") for p in (25, 50, 75, 90)])

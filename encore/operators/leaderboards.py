@@ -224,7 +224,7 @@ def track_sales(db: StoreTables) -> DataFrame:
 
 def media_type_revenue(db: StoreTables) -> DataFrame:
     """Line revenue per media type over all lines (no invoice needed)."""
-    mt = F.broadcast(db.media_type.select("media_type_id", F.col("name").alias("media_name")))
+    mt = db.media_type.select("media_type_id", F.col("name").alias("media_name"))
     per_track = _all_lines_by_track(db).join(db.track.select("track_id", "media_type_id"), "track_id")
     return (
         per_track.join(mt, "media_type_id")
@@ -322,7 +322,7 @@ def album_promotion_candidates(db: StoreTables, market: str = "USA", n: int = 3)
     )
     genre_albums = (
         db.track.select("album_id", "genre_id")
-        .join(F.broadcast(db.genre.select("genre_id")), "genre_id", "left_semi")
+        .join(db.genre.select("genre_id"), "genre_id", "left_semi")
         .join(top_genre, "genre_id", "left_semi")
         .select("album_id")
     )
@@ -360,3 +360,29 @@ def playlist_track_coverage(db: StoreTables) -> DataFrame:
         "playlist_id", "name", "tracks", "sold_tracks",
         to_double(half_up_ratio(F.col("sold_tracks") * 100, F.col("tracks"), 2, scale=0)).alias("sold_percent"),
     )
+
+
+def discounted_line_share(db: StoreTables) -> DataFrame:
+    """Per genre and calendar month, the share of lines and of line revenue
+    sold below the track's list price.
+
+    Lines are summed by track, price and month first, so the join with the
+    catalog doesn't see each line of a best seller.
+    """
+    inv = db.invoice.select("invoice_id", F.year("invoice_date").alias("purchase_year"),
+                            F.month("invoice_date").alias("purchase_month"))
+    sold = db.invoice_line.join(inv, "invoice_id").groupBy(
+        "track_id", "unit_price", "purchase_year", "purchase_month"
+    ).agg(F.count(F.lit(1)).alias("lines"), money_sum(line_revenue()).alias("amount"))
+    listed = db.track.select("track_id", "genre_id", F.col("unit_price").alias("list_price")).join(
+        db.genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
+    cheaper = F.col("unit_price") < F.col("list_price")
+    totals = sold.join(listed, "track_id").groupBy("genre_id", "genre_name", "purchase_year", "purchase_month").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(cheaper, F.col("lines")).otherwise(0)).alias("discounted_lines"),
+        money_sum("amount").alias("revenue"),
+        money_sum(F.when(cheaper, F.col("amount")).otherwise(F.lit(0).cast("decimal(38,2)"))).alias("discounted_revenue"),
+    )
+    percent = lambda part, whole: to_double(half_up_ratio(F.col(part) * 100, F.col(whole), 2))
+    return totals.select("*", percent("discounted_lines", "line_count").alias("line_percent"),
+                         percent("discounted_revenue", "revenue").alias("revenue_percent"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from encore.functions import complete_months, plus_one_year
 from encore.operators.habits import baskets, habit_measures
 from encore.session import checkpoint_root
+from encore.sources.scratch import stored
 from encore.sources.store import StoreTables
 
 HABIT_FEATURES = ["frequency", "avg_basket_size", "avg_amount"]
@@ -36,8 +37,11 @@ def customer_habit_features(db: StoreTables) -> DataFrame:
 
 def fit_customer_kmeans(db: StoreTables, k: int = 4, seed: int = 42, max_iter: int = 20):
     """Fit standardised k-means on frequency, basket size and spend.
-    Returns (fitted pipeline, features DataFrame)."""
-    feats = customer_habit_features(db)
+    Returns (fitted pipeline or None without customers, features). The
+    features are written once, for the passes of the fit and for scoring."""
+    feats = stored(customer_habit_features(db), "habit-features")
+    if feats.isEmpty():
+        return None, feats
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=HABIT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
@@ -49,9 +53,8 @@ def fit_customer_kmeans(db: StoreTables, k: int = 4, seed: int = 42, max_iter: i
 def customer_kmeans_segments(db: StoreTables, k: int = 4, seed: int = 42) -> DataFrame:
     """Each buying customer's cluster among k behavioural segments."""
     model, feats = fit_customer_kmeans(db, k, seed)
-    return model.transform(feats).select(
-        "customer_id", *HABIT_FEATURES, F.col("segment").cast("int").alias("segment")
-    )
+    placed = model.transform(feats) if model else feats.withColumn("segment", F.lit(0))
+    return placed.select("customer_id", *HABIT_FEATURES, F.col("segment").cast("int").alias("segment"))
 
 
 # ---------------------------------------------------------------- recommendations
@@ -65,66 +68,71 @@ def purchase_strength(db: StoreTables) -> DataFrame:
     return lines.groupBy("customer_id", "track_id").agg(F.sum("quantity").cast("float").alias("strength"))
 
 
-def _int_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
-    """(id, int id) for every distinct id, as ALS needs int ids.
+def numbered(ids: DataFrame, col: str, out: str) -> DataFrame:
+    """(id, int number) of every distinct id, counted from 0 in ascending order.
 
-    Ids that already lie in [0, 2^31) are used as they are (checked with one
-    scalar aggregate); otherwise distinct ids are numbered densely with
-    zipWithIndex, which numbers partition by partition without gathering
-    the ids in one place.
+    Ranges of ids are numbered task by task and shifted by the sizes of the
+    ranges before them. The rows are in shared storage before they get their
+    numbers, so a repeated task can't change them.
     """
-    distinct = ids.select(col).distinct()
-    lo, hi = ids.agg(F.min(col), F.max(col)).first()
-    if lo is None or (lo >= 0 and hi < 2 ** 31):
-        return distinct.select(col, F.col(col).cast("int").alias(out))
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))).toDF([col, out])
+    ranged = ids.select(col).distinct().repartitionByRange(col).sortWithinPartitions(col)
+    placed = stored(ranged.select(col, F.spark_partition_id().alias("_part"),
+                                  F.monotonically_increasing_id().alias("_place")), "numbers")
+    ranges = placed.groupBy("_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = ranges.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(shifts, "_part").select(col, (F.col("_place") + F.col("_shift")).cast("int").alias(out))
 
 
 RECOMMENDATION_SCHEMA = "customer_id bigint, track_id bigint, score double, rank int"
 
 
-def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: float = 0.05,
-                          alpha: float = 20.0, seed: int = 42) -> DataFrame:
-    """Top-n tracks per customer among tracks they have not bought, scored by
-    an implicit-feedback ALS model of all customers' purchases.
+def track_recommendations(db: StoreTables, n: int = 10, rank: int = 16, reg: float = 0.05, alpha: float = 20.0,
+                          seed: int = 42, clusters: int = 8, own_weight: float = 0.5) -> DataFrame:
+    """Top-n tracks per customer among tracks they have not bought.
 
-    A customer who bought b tracks needs n + b candidates to be sure of n
-    unbought ones, so customers are bucketed by b (powers of four) and each
-    bucket is scored with its own bounded candidate count.
+    An implicit-feedback ALS model describes customers by what they buy, and
+    k-means groups those descriptions. A track's score in a cluster mixes its
+    share of the cluster's buyers (`own_weight`) with its share of all buyers.
+    A customer who bought b tracks meets the n + b best of their cluster, so n
+    unbought ones remain if the cluster has them; the work grows with
+    customers and purchases, not with their product.
     """
-    strength = purchase_strength(db)
-    spark = strength.sparkSession
+    strength = stored(purchase_strength(db), "purchases")
     if strength.isEmpty():
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
-    users = _int_ids(strength, "customer_id", "_u")
-    items = _int_ids(strength, "track_id", "_i")
-    data = strength.join(users, "customer_id").join(items, "track_id")
+        return strength.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
+    users, items = stored(numbered(strength, "customer_id", "_u"), "users"), numbered(strength, "track_id", "_i")
+    data = strength.join(users, "customer_id").join(items, "track_id").select("_u", "_i", "strength")
     # Iterations checkpoint their factors to the shared checkpoint folder, so
     # a lost executor costs a few iterations, not the whole lineage.
     checkpoint_root(strength.sparkSession)
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank, regParam=reg,
               alpha=alpha, seed=seed, nonnegative=True, coldStartStrategy="drop", maxIter=10,
               checkpointInterval=4)
-    model = als.fit(data)
-    bought = data.groupBy("_u").agg(F.count(F.lit(1)).alias("_b"))
-    bucketed = bought.withColumn("_bucket", F.ceil(F.log(4.0, F.greatest(F.col("_b"), F.lit(1)))).cast("int"))
-    parts = []
-    for (bucket,) in bucketed.select("_bucket").distinct().collect():
-        subset = bucketed.filter(F.col("_bucket") == bucket).select("_u")
-        recs = model.recommendForUserSubset(subset, n + 4 ** bucket)
-        parts.append(recs.select("_u", F.explode("recommendations").alias("_r")))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = scored.select("_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
-    fresh = scored.join(data.select("_u", "_i"), ["_u", "_i"], "left_anti")
-    named = fresh.join(users, "_u").join(items, "_i")
-    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
-    return (
-        named.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
-        .select("customer_id", "track_id", F.col("score").cast("double").alias("score"), "rank")
-    )
+    factors = als.fit(data).userFactors.select(F.col("id").alias("_u"), array_to_vector("features").alias("_f"))
+    unit = Normalizer(inputCol="_f", outputCol="_n").transform(factors)
+    groups = KMeans(featuresCol="_n", predictionCol="_c", k=clusters, seed=seed).fit(unit).transform(unit)
+    members = stored(groups.join(users, "_u").select("customer_id", "_c"), "clusters")
+
+    bought = strength.join(members, "customer_id")
+    sizes = members.groupBy("_c").agg(F.count(F.lit(1)).alias("_size"))
+    buyers = members.agg(F.count(F.lit(1))).scalar()
+    overall = strength.groupBy("track_id").agg((F.count(F.lit(1)) / buyers).alias("_all"))
+    own = bought.groupBy("_c", "track_id").agg(F.count(F.lit(1)).alias("_own")).join(sizes, "_c")
+    # Every cluster ranks every track that sold, in it or elsewhere: tracks times the fixed number of clusters.
+    every = overall.select("track_id", "_all", F.explode(F.sequence(F.lit(0), F.lit(clusters - 1))).alias("_c"))
+    share = own.select("_c", "track_id", (F.col("_own") / F.col("_size")).alias("_share"))
+    scores = every.join(share, ["_c", "track_id"], "left").select("_c", "track_id", (
+        own_weight * F.coalesce("_share", F.lit(0.0)) + (1 - own_weight) * F.col("_all")).alias("score"))
+    best = Window.partitionBy("_c").orderBy(F.desc("score"), "track_id")
+    ranked = scores.withColumn("_place", F.row_number().over(best))
+
+    wanted = bought.groupBy("customer_id", "_c").agg((F.count(F.lit(1)) + n).cast("int").alias("_n"))
+    offered = wanted.select("customer_id", "_c", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_place"))
+    fresh = offered.join(ranked, ["_c", "_place"]).join(strength, ["customer_id", "track_id"], "left_anti")
+    order = Window.partitionBy("customer_id").orderBy("_place")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "customer_id", "track_id", "score", "rank")
 
 
 # ---------------------------------------------------------------- churn propensity
@@ -166,19 +174,23 @@ def churn_features(days: DataFrame, cutoff, end) -> DataFrame:
     return feats
 
 
-def fit_churn_model(db: StoreTables, seed: int = 42):
+def fit_churn_model(days: DataFrame, end):
     """Train on features as of one year before the data end, where the next
-    year's outcome is fully observed. Returns (model, training features, end)."""
-    days = _purchase_days(db)
-    end = days.agg(F.max("day")).first()[0]
-    cutoff = F.add_months(F.lit(end), -12)
-    train = churn_features(days, cutoff, end)
+    year's outcome is fully observed. Returns (model or None without such
+    customers, training features)."""
+    train = stored(churn_features(days, F.add_months(F.lit(end), -12), end), "churn-features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    return pipe.fit(train), train, days, end
+    return None if train.isEmpty() else pipe.fit(train), train
+
+
+def purchase_days(db: StoreTables):
+    """The purchases by day, written once for all steps, and the last day."""
+    days = stored(_purchase_days(db), "purchase-days")
+    return days, days.agg(F.max("day")).first()[0]
 
 
 def churn_propensity(db: StoreTables) -> DataFrame:
@@ -186,16 +198,14 @@ def churn_propensity(db: StoreTables) -> DataFrame:
     year, scored as of the data end by a model trained one year earlier.
     Without a training history (no customer active a year before the end)
     there is nothing to learn from, and no rows are returned."""
-    days = _purchase_days(db)
-    end = days.agg(F.max("day")).first()[0]
+    days, end = purchase_days(db)
     empty = days.sparkSession.createDataFrame(
         [], "customer_id bigint, " + ", ".join(f"{c} double" for c in CHURN_FEATURES) + ", churn_probability double"
     )
-    if end is None or churn_features(days, F.add_months(F.lit(end), -12), end).isEmpty():
+    model = fit_churn_model(days, end)[0] if end else None
+    if model is None:
         return empty
-    model, _, days, end = fit_churn_model(db)
-    now = churn_features(days, F.lit(end), end)
-    scored = model.transform(now)
+    scored = model.transform(churn_features(days, F.lit(end), end))
     return scored.select(
         "customer_id", *CHURN_FEATURES,
         vector_to_array("probability").getItem(1).alias("churn_probability"),

@@ -250,29 +250,35 @@ def _stream_source(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parque[t]")
 
 
-def dedupe_invoice_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    paths = incremental.StreamPaths.fresh(spark, "dedupe_invoice_lines")
+def _stream_state(spark: SparkSession, name: str, state: str | None) -> incremental.StreamPaths:
+    """Where a job keeps its table and progress. A job that was stopped goes
+    on where it was when called again with the same folder `state`."""
+    return incremental.StreamPaths.under(state, name) if state else incremental.StreamPaths.fresh(spark, name)
+
+
+def dedupe_invoice_lines_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    paths = _stream_state(spark, "dedupe_invoice_lines", state)
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
     incremental.run_changes(incremental.dedupe_lines_changes(lines), paths)
     return incremental.read_deduped_lines(spark, paths)
 
 
-def monthly_sales_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
-    paths = incremental.StreamPaths.fresh(spark, "monthly_sales_trend")
+def monthly_sales_trend_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    paths = _stream_state(spark, "monthly_sales_trend", state)
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
     incremental.run_changes(incremental.monthly_changes(lines), paths)
     return incremental.publish_monthly(spark, paths, read_table(spark, folder, "invoice"))
 
 
-def revenue_by_geography_stream(spark: SparkSession, folder: str) -> DataFrame:
-    paths = incremental.StreamPaths.fresh(spark, "revenue_by_geography")
+def revenue_by_geography_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    paths = _stream_state(spark, "revenue_by_geography", state)
     invoices = incremental.read_stream(spark, _stream_source(folder, "invoice"), "invoice")
     incremental.run_changes(incremental.geography_changes(invoices), paths)
     return incremental.read_geography(spark, paths)
 
 
-def track_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    paths = incremental.StreamPaths.fresh(spark, "track_revenue")
+def track_revenue_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    paths = _stream_state(spark, "track_revenue", state)
     lines = incremental.read_stream(spark, _stream_source(folder, "invoice_line"), "invoice_line")
     incremental.run_changes(incremental.track_changes(lines), paths)
     return incremental.read_track_revenue(spark, paths)
@@ -325,6 +331,14 @@ def store_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store_analysis_run(spark, folder, _output_folder(spark, "store_analysis_run"), analysis)
 
 
+def discounted_line_share(spark: SparkSession, folder: str) -> DataFrame:
+    return leaderboards.discounted_line_share(load_store(spark, folder))
+
+
+def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.repurchase_intervals(load_store(spark, folder))
+
+
 # ---------------------------------------------------------------- learned models
 
 

@@ -1,8 +1,8 @@
 """Declared schemas of the ten store tables and a lazy loader.
 
-Tables are read with their declared schema, so a file with a missing or
-mistyped column fails fast instead of silently changing a result, and the
-Parquet scan only materialises the columns a query asks for.
+Tables are read with their declared schema. A file that lacks a declared
+column is refused, since Spark would read it as NULLs, and the Parquet scan
+only materialises the columns a query asks for.
 """
 
 from __future__ import annotations
@@ -94,8 +94,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one store table with its declared schema. Raises ValueError if the
+    stored files lack one of its columns; their metadata is enough to tell."""
+    path = table_path(folder, name)
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    if missing := [f.name for f in SCHEMAS[name].fields if f.name.lower() not in stored]:
+        raise ValueError(f"table {name} at {path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -124,9 +129,25 @@ class StoreTables:
         return StoreTables(**current)
 
 
-def load_store(spark: SparkSession, folder: str) -> StoreTables:
-    """Lazily bind every store table found under `folder`."""
-    return StoreTables(**{name: read_table(spark, folder, name) for name in TABLE_NAMES})
+class StoredTables:
+    """The store tables under a folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._open = lambda name: read_table(spark, folder, name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        table = self._open(name)
+        self.__dict__[name] = table
+        return table
+
+    replace = StoreTables.replace
+
+
+def load_store(spark: SparkSession, folder: str) -> StoredTables:
+    """The store tables under `folder`; a report opens only those it needs."""
+    return StoredTables(spark, folder)
 
 
 def store_from_frames(frames: dict[str, DataFrame]) -> StoreTables:

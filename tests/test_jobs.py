@@ -3,10 +3,12 @@ cleaning, evolved tables stay readable with the old schema."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning
 from encore.plans import jobs
+from encore.session import checkpoint_root
 from encore.sources.store import SCHEMAS, read_table, table_path
 from tests.conftest import data_folder
 
@@ -47,3 +49,61 @@ def test_merge_equals_whole_cleaning_and_is_idempotent(spark, tmp_path):
     # A merge stopped and run again with the same version rewrites it identically.
     assert _rows(jobs.merge_line_batch(spark, root, batch, 1)) == merged
     assert os.path.isdir(jobs.line_table_version(root, 2))
+
+
+def test_existing_release_years_are_kept(spark, tmp_path):
+    source = str(tmp_path / "in")
+    album = read_table(spark, data_folder("sf0.001"), "album").withColumn("ReleaseYear", F.lit(1999))
+    album.write.parquet(table_path(source, "album"))
+    written = jobs.write_album_with_release_year(spark, source, str(tmp_path / "out"))
+    assert _rows(written) == _rows(album)
+
+
+def test_a_missing_column_is_refused(spark, tmp_path):
+    read_table(spark, data_folder("sf0.001"), "invoice").drop("total").write.parquet(table_path(str(tmp_path), "invoice"))
+    with pytest.raises(ValueError, match="total"):
+        read_table(spark, str(tmp_path), "invoice")
+
+
+def test_a_merge_writes_only_new_lines(spark, tmp_path):
+    lines = read_table(spark, data_folder("sf0.001"), "invoice_line")
+    root = str(tmp_path / "lines")
+    start = jobs.start_line_table(spark, root, lines.where("invoice_line_id % 10 > 0")).count()
+    merged = jobs.merge_line_batch(spark, root, lines, 1).count()
+    assert spark.read.parquet(jobs.line_table_version(root, 1)).count() == merged - start
+    jobs.merge_line_batch(spark, root, lines, 2)
+    assert spark.read.parquet(jobs.line_table_version(root, 2)).count() == 0
+
+
+def test_invoice_lines_are_deduplicated_by_a_hash_aggregate(spark):
+    lines = read_table(spark, data_folder("sf0.001"), "invoice_line")
+    plan = cleaning.dedupe_invoice_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_checkpoint_folder(monkeypatch):
+    class Context:
+        def __init__(self, master, folder=None):
+            self.master, self.folder = master, folder
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, folder):
+            self.folder = folder
+
+    class Session:
+        def __init__(self, context, conf=None):
+            self.sparkContext, self.settings, self.conf = context, conf or {}, self
+
+        def get(self, key, default=None):
+            return self.settings.get(key, default)
+
+        def set(self, key, value):
+            self.settings[key] = value
+
+    assert checkpoint_root(Session(Context("spark://host", "/shared/own"))) == "/shared/own"
+    assert checkpoint_root(Session(Context("yarn"), {"spark.checkpoint.dir": "/shared/set"})) == "/shared/set"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session(Context("local-cluster[2,1,1024]")))
+    assert checkpoint_root(Session(Context("local[4]")))

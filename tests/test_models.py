@@ -61,19 +61,13 @@ def test_recommendations_follow_co_purchase_communities(spark):
     assert same / total >= 0.9
 
 
-def test_churn_model_beats_chance_on_held_out_customers(spark):
-    db = load_store(spark, data_folder("sf0.01"))
-    _, train, _, _ = models.fit_churn_model(db)
-    fit_part, held_out = train.randomSplit([0.7, 0.3], seed=11)
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=models.CHURN_FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.01),
-    ])
-    scored = pipe.fit(fit_part).transform(held_out)
+def test_churn_model_beats_chance_a_year_later(spark):
+    """Train the shipped model as of two years before the end of the data and
+    score the year after."""
+    days, end = models.purchase_days(load_store(spark, data_folder("sf0.01")))
+    year_before = end.replace(year=end.year - 1)
+    model, _ = models.fit_churn_model(days.filter(F.col("day") <= year_before), year_before)
+    scored = model.transform(models.churn_features(days, F.lit(year_before), end))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
     assert auc > 0.6
 
@@ -88,7 +82,7 @@ def test_churn_scores_are_probabilities_for_active_customers(spark):
 
 def test_models_return_empty_results_without_purchases(spark):
     db = store(spark)
-    for fn in (models.track_recommendations, models.churn_propensity):
+    for fn in (models.track_recommendations, models.churn_propensity, models.customer_kmeans_segments):
         df = fn(db)
         assert df.count() == 0 and len(df.columns) >= 4
 
@@ -101,3 +95,35 @@ def test_recommendations_on_real_tables_skip_bought_tracks(spark):
     per_customer = recs.groupBy("customer_id").agg(F.count("*").alias("n"))
     assert per_customer.filter("n > 5").count() == 0
     assert recs.select("customer_id").distinct().count() == bought.select("customer_id").distinct().count()
+
+
+def test_recommendations_match_a_bestseller_list_on_held_out_invoices(spark):
+    db = load_store(spark, data_folder("sf0.01"))
+    last = db.invoice.groupBy("customer_id").agg(F.max("invoice_id").alias("invoice_id"))
+    past = db.replace(invoice=db.invoice.join(last, "invoice_id", "left_anti"))
+    bought = models.purchase_strength(past).select("customer_id", "track_id").cache()
+    later = models.purchase_strength(db.replace(invoice=db.invoice.join(last.select("invoice_id"), "invoice_id")))
+    new = later.select("customer_id", "track_id").join(bought, ["customer_id", "track_id"], "left_anti").cache()
+    hits = models.track_recommendations(past, n=10).join(new, ["customer_id", "track_id"]).count()
+
+    sellers = [r[0] for r in bought.groupBy("track_id").count().orderBy(F.desc("count"), "track_id").limit(400).collect()]
+    owned, wanted = {}, {}
+    for rows, into in ((bought, owned), (new, wanted)):
+        for customer, track in rows.collect():
+            into.setdefault(customer, set()).add(track)
+    baseline = 0
+    for customer, tracks in wanted.items():
+        if customer in owned:
+            baseline += len(tracks & set([t for t in sellers if t not in owned[customer]][:10]))
+    assert hits >= baseline
+
+
+def test_recommendations_take_ids_beyond_32_bits(spark):
+    big = 2 ** 40
+    db = store(spark, invoice=[{"invoice_id": i, "customer_id": big + i % 4, "invoice_date": dt.datetime(2021, 1, 1),
+                                "total": D("1.00")} for i in range(12)],
+               invoice_line=[{"invoice_line_id": i, "invoice_id": i, "track_id": big + i % 5, "unit_price": D("1.00"),
+                              "quantity": 1} for i in range(12)],
+               track=[{"track_id": big + t, "name": f"T{t}", "unit_price": D("1.00")} for t in range(5)])
+    found = models.track_recommendations(db, n=2, rank=2, clusters=2).collect()
+    assert found and all(r.customer_id >= big and r.track_id >= big for r in found)

@@ -3,7 +3,7 @@ that statement run in DuckDB over the same files."""
 
 import pytest
 
-from encore.compare import diff_report
+from tests.compare import diff_report
 from encore.operators.sql import names, check_sql
 from encore.plans import reports
 from tests.conftest import data_folder
