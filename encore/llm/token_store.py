@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import Encoder
-from encore.llm.shared import new_folder
+from encore.sources.scratch import new_folder
 
 MAGIC = b"CMR1"
 LANES = 4096
