@@ -10,15 +10,18 @@ in an order that keeps equal beginnings together, with positions ascending
 among them, the previous smaller position of a suffix is its neighbour, and the
 question whether the factor has `length` bytes is whether their beginnings are
 equal. The suffixes of a large corpus don't fit the shuffle, so this is done in
-two steps, both exact:
+three steps, all exact:
 
 1. *Sampled suffixes.* Of each `length` bytes the 24 bytes with the smallest
    hash are the anchor. Successive strings with one anchor form a stretch, which
    is ordered as one suffix. Equal stretches are repeats as a whole. A string
    outside of them can repeat only if its anchor occurs in another stretch too,
-   and these few are left for the second step.
-2. *Single suffixes.* Every string of the remaining stretches is ordered by
-   itself.
+   and these few are left for the next step.
+2. *Groups of eight.* Strings of the remaining stretches whose starts lie
+   equally far from the anchor, to eight bytes, are ordered together. They can
+   repeat only if the bytes that all eight have in common do.
+3. *Single suffixes.* Every string of the groups that are still open is ordered
+   by itself.
 
 Equal beginnings are recognised by two 64-bit hashes. What repeats within the
 text that a task holds is settled there, and anchors with many different
@@ -45,18 +48,21 @@ PLACE = U64((1 << 28) - 1)
 #: Suffixes that a task compares before it passes them on.
 GATHERED = 600_000
 PIECE = 1 << 20
+GROUP = 8
 FIRST, SURE, REPEATED, MARK = 0, 1, 2, 3
 SUFFIXES = "bucket long, prefix long, doc long, text_hash int, start int, n int, state int"
+#: The state has the distance from the first start to the anchor in its upper bits.
+STATES = 4
 NAMES = ["bucket", "prefix", "doc", "text_hash", "start", "n", "state"]
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, grams: SpanHasher,
                whole: SpanHasher) -> tuple[np.ndarray, ...]:
-    """(text, start in the text, number of strings, anchor hash, hash) of the
-    stretches of strings of `length` bytes with one anchor."""
+    """(text, start in the text, number of strings, distance to the anchor,
+    anchor hash, hash) of the stretches of strings of `length` bytes with one anchor."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none.view(U64), none.view(U64)
+        return none, none, none, none, none.view(U64), none.view(U64)
     hashed = grams.load(data).windows(GRAM)
     least, width, wanted = hashed & ~PLACE | np.arange(len(hashed), dtype=U64), 1, length - GRAM + 1
     while 2 * width <= wanted:
@@ -76,8 +82,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, grams: SpanHa
     starts = np.flatnonzero(valid[:n] & (differs[:n] | ~inside))
     lasts = np.flatnonzero(valid[:n] & (differs[1:] | ~valid[1:]))
     text = np.searchsorted(offsets, starts, "right") - 1
-    anchor = hashed[(least[starts] & PLACE).astype(np.int64)]
-    return text, starts - offsets[text], lasts - starts + 1, anchor, whole.load(data).spans(starts, lasts + length)
+    anchor = (least[starts] & PLACE).astype(np.int64)
+    return text, starts - offsets[text], lasts - starts + 1, anchor - starts, hashed[anchor], whole.load(data).spans(starts, lasts + length)
 
 
 def _merged(place: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +97,7 @@ def _merged(place: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.nda
 
 
 def _settled(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, start: np.ndarray, n: np.ndarray,
-             bucket: np.ndarray, prefix: np.ndarray, split: bool) -> pa.RecordBatch:
+             anchor: np.ndarray, bucket: np.ndarray, prefix: np.ndarray, split: bool) -> pa.RecordBatch:
     """Suffixes of a task, each beginning once: later ones are marked as
     repeated and joined to runs. With `split`, anchors with several different
     surroundings here are dealt out by these, and a mark is left in their bucket."""
@@ -128,7 +134,8 @@ def _settled(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, start: np.n
         np.concatenate([hashes[text[rows]], none]).astype(np.int32),
         np.concatenate([start[rows], none]).astype(np.int32),
         np.concatenate([n[kept], runs, none]).astype(np.int32),
-        np.concatenate([state, np.full(len(gone), REPEATED), np.full(len(marks), MARK)]).astype(np.int32),
+        np.concatenate([state + STATES * anchor[kept], np.full(len(gone), REPEATED), np.full(len(marks), MARK)]).astype(
+            np.int32),
     ]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], NAMES)
 
@@ -157,8 +164,9 @@ def _stretch_suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, SUFFIXES)
 
 
-def _string_suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """Every string in the stretches (start, n) listed in the column `open`."""
+def _string_suffixes(docs: DataFrame, length: int, group: int) -> DataFrame:
+    """The strings in the stretches (start, n, anchor) listed in the column
+    `open`, in groups of up to `group`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = SpanHasher(0), SpanHasher(1)
@@ -166,21 +174,29 @@ def _string_suffixes(docs: DataFrame, length: int) -> DataFrame:
         def find(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
             stretches = batch.column(batch.schema.get_field_index("open"))
             text = np.repeat(np.arange(len(batch)), np.diff(stretches.offsets.to_numpy()))
-            start, n = (stretches.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            start, n, anchor = (stretches.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
             each = np.repeat(np.arange(len(n)), n)
-            start = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-            text = text[each]
+            step = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
+            number = (anchor[each] - step) // group
+            fresh = np.ones(len(each), bool)
+            fresh[1:] = (each[1:] != each[:-1]) | (number[1:] != number[:-1])
+            first = np.flatnonzero(fresh)
+            size = np.diff(np.append(first, len(each)))
+            each, step, number = each[first], step[first], number[first]
+            text, start = text[each], start[each] + step
             at = start + offsets[text]
-            hashed = [h.load(data).spans(at, at + length) for h in (one, two)]
-            return text, start, np.ones(len(at), np.int64), *hashed
+            # What all strings of a full group share, whether or not all of them are here.
+            common = at - step + anchor[each] - group * number
+            shared = one.load(data).spans(common, common + length - group + 1)
+            return text, start, size, np.zeros(len(at), np.int64), shared, two.load(data).spans(at, at + size - 1 + length)
 
-        yield from _gathered(batches, find, False)
+        yield from _gathered(batches, find, group > 1)
 
     return docs.mapInArrow(run, SUFFIXES)
 
 
 def _neighbours(suffixes: DataFrame) -> DataFrame:
-    """(doc, text_hash, start, n, repeated): suffixes whose beginning a smaller
+    """(doc, text_hash, start, n, anchor, repeated): suffixes whose beginning a smaller
     position has too, and those for which this is open because another suffix
     with their anchor begins differently. The rest is left out."""
     ordered = suffixes.repartition("bucket").sortWithinPartitions("bucket", "prefix", "doc", "text_hash", "start")
@@ -191,6 +207,8 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             rows = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(7)])
+            rows = np.concatenate([rows, rows[6:] // STATES])
+            rows[6] %= STATES
             before = np.concatenate([rows[:, :1] if last is None else last, rows[:, :-1]], axis=1)
             new = (rows[:2] != before[:2]).any(axis=0)
             new[0] |= last is None
@@ -210,17 +228,17 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
         if head is not None:
             yield _answer(head[:, (head[6] == SURE) | ((head[6] == FIRST) & twin)], False)
 
-    return ordered.mapInArrow(run, "doc long, text_hash int, start int, n int, repeated boolean")
+    return ordered.mapInArrow(run, "doc long, text_hash int, start int, n int, anchor int, repeated boolean")
 
 
 def _answer(rows: np.ndarray, repeated: bool) -> pa.RecordBatch:
-    out = [pa.array(rows[2]), *(pa.array(rows[i].astype(np.int32)) for i in (3, 4, 5))]
+    out = [pa.array(rows[2]), *(pa.array(rows[i].astype(np.int32)) for i in (3, 4, 5, 7))]
     return pa.RecordBatch.from_arrays([*out, pa.array(np.full(rows.shape[1], repeated))],
-                                      ["doc", "text_hash", "start", "n", "repeated"])
+                                      ["doc", "text_hash", "start", "n", "anchor", "repeated"])
 
 
 def _listed(suffixes: DataFrame, name: str) -> DataFrame:
-    return suffixes.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias(name))
+    return suffixes.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n", "anchor")).alias(name))
 
 
 def _covered(runs: list[dict], length: int) -> list[tuple[int, int]]:
@@ -249,9 +267,12 @@ def with_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id")
     text_hash = F.hash("text").alias("text_hash")
     texts = docs.select(doc, text_hash, "text")
     stretches = stored(_neighbours(_stretch_suffixes(texts, length)), "stretches")
-    unsure = texts.join(_listed(stretches.where(~F.col("repeated")), "open"), ["doc", "text_hash"])
-    strings = stored(_neighbours(_string_suffixes(unsure, length)).where("repeated"), "strings")
-    runs = _listed(stretches.where("repeated").unionByName(strings), "_runs")
+    found, repeated = stretches, stretches.where("repeated")
+    for group in (GROUP, 1):
+        unsure = texts.join(_listed(found.where(~F.col("repeated")), "open"), ["doc", "text_hash"])
+        found = stored(_neighbours(_string_suffixes(unsure, length, group)), "strings")
+        repeated = repeated.unionByName(found.where("repeated"))
+    runs = _listed(repeated, "_runs")
 
     def start() -> Callable[[pa.RecordBatch], list]:
         def cut(batch: pa.RecordBatch) -> list:
