@@ -8,8 +8,8 @@ characters, and three tests follow:
 
 * a chi-squared test of uniform use of the alphabet, in eight equal parts;
 * the serial correlation of neighbouring characters;
-* the runs of one character class (lower, upper, digit, other). Ordinary
-  words and identifiers change class rarely, encoded random bytes all the
+* the runs of one character class (lower, upper, digit; marks between words
+  don't count). Ordinary words and identifiers change class rarely, encoded random bytes all the
   time. The chance of so many changes in ordinary text falls with the length.
 
 The first two must be consistent with random data. The third gives a p-value
@@ -80,7 +80,7 @@ def battery(value: Column) -> Column:
     """struct(random boolean, p double): whether uniformity and serial
     correlation are consistent with random data in the inferred encoding, and
     a bound on the chance that ordinary text changes class so often."""
-    bare = F.translate(F.rtrim(F.lit("="), value), "-_", "+/")
+    bare = F.translate(F.rtrim(value, F.lit("=")), "-_", "+/")
     hexadecimal, base32 = bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), bare.rlike("^[A-Z2-7]+$")
     alphabet = (F.when(hexadecimal, F.lit(ALPHABETS["hex"])).when(base32, F.lit(ALPHABETS["base32"]))
                 .otherwise(F.lit(ALPHABETS["base64"])))
@@ -103,13 +103,13 @@ def battery(value: Column) -> Column:
         uneven_z = (F.cbrt(F.greatest(uneven, F.lit(0.0)) / 7) - (1 - 2 / 63)) / (2 / 63) ** 0.5
         mean = _sum(codes) / n
         centred = F.transform(codes, lambda c: c - mean)
-        pairs = F.zip_with(F.slice(centred, 1, F.size(centred) - 1), F.slice(centred, 2, F.size(centred)),
+        pairs = F.zip_with(F.slice(centred, 1, F.greatest(F.size(centred) - 1, F.lit(0))), F.slice(centred, 2, F.size(centred)),
                            lambda a, b: a * b)
         spread = _sum(F.transform(centred, lambda c: c * c))
         serial_z = F.when(spread > 0, _sum(pairs) / spread * F.sqrt(n)).otherwise(F.lit(99.0))
         kinds = x["classes"]
-        changes = _sum(F.zip_with(F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds)),
-                                  lambda a, b: (a != b).cast("double")))
+        changes = _sum(F.zip_with(F.slice(kinds, 1, F.greatest(F.size(kinds) - 1, F.lit(0))), F.slice(kinds, 2, F.size(kinds)),
+                                  lambda a, b: ((a != b) & (a < 3) & (b < 3)).cast("double")))
         share, e = changes / (n - 1), ORDINARY_CHANGES
         excess = share * F.log(F.greatest(share, F.lit(1e-9)) / e) + F.when(share < 1, (1 - share) * F.log(
             F.greatest(1 - share, F.lit(1e-9)) / (1 - e))).otherwise(0.0)

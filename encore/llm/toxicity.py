@@ -157,7 +157,7 @@ def _counted(rows: DataFrame, max_beginnings: int) -> ToxicityModel:
     table = whole.select("key", size("ordinary", "sum0"), size("toxic", "sum1"), zero("freed0"), zero("freed1"),
                          zero("kinds"), F.coalesce("byte", F.lit(-1)).alias("byte"))
     frequent = table.where("ordinary + toxic > 1").orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key")
-    frame = frequent.limit(max_beginnings).toPandas().sort_values("key", key=lambda k: k.to_numpy().view(U64))
+    frame = frequent.limit(max_beginnings).toArrow().to_pandas().sort_values("key", key=lambda k: k.to_numpy().view(U64))
     continued = np.full(256, 0.5)
     for byte, kinds in seen.groupBy("byte").count().collect():
         continued[byte] += kinds
