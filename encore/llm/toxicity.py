@@ -50,8 +50,9 @@ def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inside = letters[:len(data)] > 0
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
     owner = np.searchsorted(offsets, starts, "right") - 1
-    table = letters[starts[:, None] + np.arange(DEPTH)]
-    here = (table > 0) & (starts[:, None] + np.arange(DEPTH) < offsets[owner + 1][:, None])
+    table = np.lib.stride_tricks.sliding_window_view(letters, DEPTH)[starts]
+    left = np.minimum(offsets[owner + 1] - starts, DEPTH).astype(np.uint8)
+    here = (table > 0) & (np.arange(DEPTH, dtype=np.uint8) < left[:, None])
     table[~np.logical_and.accumulate(here, axis=1)] = 0
     return table, owner
 
