@@ -30,7 +30,7 @@ from encore.llm.bpe import Encoder
 from encore.sources.scratch import new_folder
 
 MAGIC = b"CMR1"
-LANES = 4096
+LANES = 8192
 U = np.uint64
 TOP, LEAST = U(1 << 48), U(1 << 32)
 CONTEXTS = 1 << 18
@@ -60,34 +60,42 @@ class Mixture:
             self.fresh = []
         if self.counts.sum() > 1 << 21:
             self.counts = (self.counts + 1) >> 1
-        self.bounds = np.concatenate([[0], np.cumsum(self.counts)])
+        self.bounds, self.owners = np.concatenate([[0], np.cumsum(self.counts)]), None
+
+    def ids_at(self, places: np.ndarray) -> np.ndarray:
+        """The ids in whose share of the counts these places lie."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
+        return self.owners.take(places)
 
     def counts_at(self, ids: np.ndarray) -> np.ndarray:
-        return (self.bounds[ids + 1] - self.bounds[ids]).astype(U)
+        return self.counts.take(ids).astype(U)
 
     def predict(self) -> tuple[np.ndarray, ...]:
         """The ids expected by the last two and by the last id, with the
         shares of 65536 that they get."""
         self.place = (self.before * 0x9E3779B1 + self.last * 0x85EBCA6B) >> 7 & CONTEXTS - 1
-        self.first, self.second = self.pairs[self.place], self.singles[self.last]
-        self.levels = self.pair_level[self.place], self.single_level[self.last]
+        self.first, self.second = self.pairs.take(self.place), self.singles.take(self.last)
+        self.levels = self.pair_level.take(self.place), self.single_level.take(self.last)
         share = (60000 * self.hits / self.tries).astype(np.int64) + 1
-        one = np.where(self.first >= 0, share[0][self.levels[0]], 0)
+        one = np.where(self.first >= 0, share[0].take(self.levels[0]), 0)
         two = np.where((self.second >= 0) & (self.second != self.first),
-                       (65536 - one) * share[1][self.levels[1]] >> 16, 0)
+                       (65536 - one) * share[1].take(self.levels[1]) >> 16, 0)
         return self.first, self.second, one, two
 
     def update(self, ids: np.ndarray) -> None:
+        own = ids.astype(np.int32)
         for i, (table, level, at, guess, was) in enumerate((
             (self.pairs, self.pair_level, self.place, self.first, self.levels[0]),
             (self.singles, self.single_level, self.last, self.second, self.levels[1]),
         )):
-            hit = guess == ids
-            tried = guess >= 0
-            self.tries[i] += np.bincount(was[tried], minlength=LEVELS)
-            self.hits[i] += np.bincount(was[hit], minlength=LEVELS)
+            hit = guess == own
+            kind = was + np.int8(LEVELS) * hit + np.int8(2 * LEVELS) * (guess < 0)
+            missed, met, _ = np.bincount(kind, minlength=3 * LEVELS).reshape(3, LEVELS)
+            self.tries[i] += missed + met
+            self.hits[i] += met
             # A guess is replaced once its confidence is used up.
-            table[at] = np.where(hit | (was > 1), guess, ids)
+            table[at] = np.where(hit | (was > 1), guess, own)
             level[at] = np.where(hit, np.minimum(was + 1, LEVELS - 1), was >> 1)
         self.fresh.append(ids)
         self.step += 1
@@ -139,14 +147,15 @@ def pack(ids: np.ndarray, vocabulary: int) -> bytes:
         unit = width >> U(16)
         by_first = row == first
         by_second = (row == second) & (two > 0) & ~by_first
-        other = ~(by_first | by_second)
+        other = np.flatnonzero(~(by_first | by_second))
         start = np.where(by_first, 0, np.where(by_second, one, one + two)).astype(U)
         size = np.where(by_first, one, np.where(by_second, two, 65536 - one - two)).astype(U)
         low += start * unit
         width = size * unit
-        unit = width // U(model.bounds[-1])
-        low = np.where(other, low + unit * model.bounds[row].astype(U), low)
-        width = np.where(other, unit * model.counts_at(row), width)
+        rare = row[other]
+        unit = width[other] // U(model.bounds[-1])
+        low[other] += unit * model.bounds.take(rare).astype(U)
+        width[other] = unit * model.counts_at(rare)
         model.update(row)
         moving, width = _normalised(low, width)
         while moving.any():
@@ -182,17 +191,17 @@ def unpack(block: bytes) -> np.ndarray:
         unit = width >> U(16)
         spot = np.minimum((code - low) // unit, U(65535)).astype(np.int64)
         by_first, by_second = spot < one, (spot >= one) & (spot < one + two)
-        other = ~(by_first | by_second)
+        other = np.flatnonzero(~(by_first | by_second))
         start = np.where(by_first, 0, np.where(by_second, one, one + two)).astype(U)
         size = np.where(by_first, one, np.where(by_second, two, 65536 - one - two)).astype(U)
         low = low + start * unit
         width = size * unit
-        unit = width // U(model.bounds[-1])
-        rank = np.minimum((code - low) // unit, U(model.bounds[-1] - 1)).astype(np.int64)
-        ids = np.where(by_first, first, np.where(by_second, second, 0)).astype(np.int64)
-        ids[other] = np.searchsorted(model.bounds, rank[other], "right") - 1
-        low = np.where(other, low + unit * model.bounds[ids].astype(U), low)
-        width = np.where(other, unit * model.counts_at(ids), width)
+        unit = width[other] // U(model.bounds[-1])
+        place = np.minimum((code[other] - low[other]) // unit, U(model.bounds[-1] - 1)).astype(np.int64)
+        ids, rare = np.where(by_first, first, second).astype(np.int64), model.ids_at(place)
+        ids[other] = rare
+        low[other] += unit * model.bounds.take(rare).astype(U)
+        width[other] = unit * model.counts_at(rare)
         grid[step] = ids
         model.update(ids)
         moving, width = _normalised(low, width)
@@ -209,7 +218,7 @@ def unpack(block: bytes) -> np.ndarray:
     return ids
 
 
-def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1, block_ids: int = 1 << 20,
+def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1, block_ids: int = 1 << 21,
                  id_column: str = "doc_id") -> str:
     """Write the ids of each whole text, followed by `end_id`, to new files
     under `path` and return `path`.
