@@ -1,9 +1,9 @@
 """Byte-pair encoding with batched merge rounds.
 
-Text is cut at white space, and only pieces not seen before in a task are
-encoded, many at a time. Their symbols lie in one flat array; in each round
-every piece merges its pair of lowest rank, found by binary search over the
-sorted pair keys, until no piece has a known pair left.
+The texts of a batch are cut into words by numpy, and only words not seen
+before in a worker are encoded, many at a time. Their symbols lie in one flat
+array; in each round every word merges its pair of lowest rank, found by binary
+search over the sorted pair keys, until no word has a known pair left.
 
 The tokenizer file is that of the `tokenizers` library: a BPE model over bytes
 with a word-end suffix, lower-casing, NFC, and special tokens that are
@@ -15,14 +15,20 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterable
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from encore.llm.arrow_rows import with_computed
+from encore.llm.flat import pieces
 
 NEVER = np.iinfo(np.int32).max
+#: The words of a tokenizer file that this module can read.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
 def vocabulary_text(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -40,14 +46,60 @@ def byte_letters() -> list[str]:
     return [chr(b if own[b] else next(other)) for b in range(256)]
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """SPACE, LETTER, NUMBER or OTHER for every code point."""
+    import regex
+
+    characters = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(characters), OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, characters):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
+def word_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """True where a word of PATTERN or white space begins. The last character
+    must be white space."""
+    fresh = np.ones(len(codes), bool)
+    fresh[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == NUMBER)
+    marks = np.flatnonzero(fresh & (codes == ord("'")))
+    marks = marks[kinds[marks + 1] == LETTER]
+    one, two = codes[marks + 1], codes[marks + 2]
+    short = np.isin(one, list(b"stmd"))
+    long = (np.isin(one, list(b"rv")) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))
+    fresh[marks[short | long] + 1] = False
+    fresh[marks[short] + 2] = True
+    fresh[marks[long] + 3] = True
+    return fresh
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, offsets) of a binary array without nulls."""
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    at = np.frombuffer(offsets, np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return raw[at[0]:at[-1]], at - at[0]
+
+
 class Encoder:
-    """Ids of texts, with a cache of the pieces between white space."""
+    """Ids of texts, with a store of the words met so far."""
 
-    def __init__(self, vocabulary: str, cached_pieces: int = 300_000):
+    def __init__(self, vocabulary: str, kept_words: int = 500_000):
         import regex
 
         spec = json.loads(vocabulary)
         model = spec["model"]
+        if spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != PATTERN:
+            raise ValueError("the tokenizer file cuts words by another pattern")
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.size = 1 + max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])])
         self.tokens = [""] * self.size
@@ -64,20 +116,21 @@ class Encoder:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern.replace(r"^\s", r"^\p{White_Space}")).findall
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
-        self.blank = regex.compile(r"\p{White_Space}+").split
-        self.limit, self.cache = cached_pieces, {}
-
-    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, offsets) of non-empty byte strings, each taken as one word."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        raw = np.frombuffer(b"".join(words), np.uint8)
-        ends = np.cumsum(lengths)
+        self.limit = kept_words
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the store of words, but for the special tokens."""
+        self.words = pa.array([t.encode() for t in self.special], pa.binary())
+        self.word_ids = pa.array([np.array([i], "<i4").tobytes() for i in self.special.values()], pa.binary())
+
+    def merge(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, offsets) of non-empty words, given as bytes and offsets."""
+        lengths, ends = np.diff(offsets), offsets[1:]
         symbols = self.inner[raw]
         symbols[ends - 1] = self.final[raw[ends - 1]]
-        owner = np.repeat(np.arange(len(words)), lengths)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
         done_symbols, done_owners = [], []
         while len(symbols):
             ranks = np.full(len(symbols), NEVER, np.int32)
@@ -105,64 +158,65 @@ class Encoder:
             symbols, owner = symbols[stay], owner[stay]
         ids, owners = np.concatenate(done_symbols or [symbols]), np.concatenate(done_owners or [owner])
         order = np.argsort(owners, kind="stable")
-        return ids[order], np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(words)))])
-
-    def _split(self, text: str) -> list[str]:
-        """Pieces between white space; special tokens stand alone."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            # str.split() takes these four for white space, the tokenizer does not.
-            return [x for x in self.blank(text) if x]
-        return text.split()
-
-    def split(self, text: str | None) -> list[str]:
-        if not text:
-            return []
-        if self.cut and any(token in text for token in self.special):
-            parts = self.cut(text)
-            return [x for i, part in enumerate(parts) for x in ([part] if i % 2 else self._split(part))]
-        return self._split(text)
-
-    def learn(self, texts: Iterable[list[str]], kept: Callable[[list[int]], object] | None = None) -> dict[str, object]:
-        """The cache, holding kept(ids) of every piece of the split texts, or
-        the ids as bytes of little-endian 32-bit integers."""
+        return ids[order], np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(lengths)))])
+
+    def split(self, texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """(words of all texts in order, number of words before each text and
+        in all). A special token is one word, which no other text can yield."""
         import unicodedata
 
-        if len(self.cache) > self.limit:
-            self.cache.clear()
-        cache, special = self.cache, self.special
-        fresh = list(set().union(*texts).difference(cache))
-        words: dict[bytes, int] = {}
-        number = words.setdefault
-        parts = []
-        for piece in fresh:
-            plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            plain = plain.lower()
-            found = (plain,) if plain.isalpha() else self.pieces(plain)
-            parts.append([number(w.encode(), len(words)) for w in found])
-        ids, at = self.merge(list(words)) if words else (np.zeros(0, np.int32), np.zeros(1, np.int64))
-        if kept is None:
-            ids, at = ids.astype("<i4").tobytes(), at * 4
+        parts, whole, ends = [], [], [0]
+        for text in texts:
+            found = [text or ""]
+            if text and self.cut and any(token in text for token in self.special):
+                found = self.cut(text)
+            for i, part in enumerate(found):
+                if i % 2:
+                    whole.append(len(parts))
+                else:
+                    part = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                    part = part.lower()
+                parts.append(part + "\n")
+            ends.append(len(parts))
+        joined = "".join(parts)
+        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+        raw = np.frombuffer(joined.encode(), np.uint8)
+        codes = raw if joined.isascii() else np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = character_kinds()[codes]
+        fresh, solid = word_starts(codes, kinds), kinds != SPACE
+        for part in whole:
+            fresh[bounds[part] + 1:bounds[part + 1] - 1] = False
+        starts = np.flatnonzero(fresh & solid)
+        if codes is raw:
+            data, sizes = raw[solid], solid
         else:
-            ids = ids.tolist()
-        bounds = at.tolist()
-        for piece, numbers in zip(fresh, parts):
-            if len(numbers) == 1:
-                own = ids[bounds[numbers[0]]:bounds[numbers[0] + 1]]
-            else:
-                own = ids[:0]
-                for n in numbers:
-                    own += ids[bounds[n]:bounds[n + 1]]
-            cache[piece] = own if kept is None else kept(own)
-        for piece in special.keys() & set(fresh):
-            own = [special[piece]]
-            cache[piece] = np.array(own, "<i4").tobytes() if kept is None else kept(own)
-        return cache
+            width = (1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)).astype(np.uint8)
+            data, sizes = raw[np.repeat(solid, width)], width * solid
+        before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return _binary(data, np.append(before[starts], len(data))), np.searchsorted(starts, bounds[ends])
+
+    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in order, number of ids before each text and in all)."""
+        words, ends = self.split(texts)
+        if len(self.words) > self.limit:
+            self.forget()
+        coded = words.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        fresh = coded.dictionary.filter(pc.is_null(place))
+        if len(fresh):
+            ids, at = self.merge(*_parts(fresh))
+            place = place.to_numpy(zero_copy_only=False)
+            place[np.isnan(place)] = len(self.words) + np.arange(len(fresh))
+            place = pa.array(place.astype(np.int32))
+            self.words = pa.concat_arrays([self.words, fresh])
+            self.word_ids = pa.concat_arrays([self.word_ids, _binary(ids.astype("<i4").view(np.uint8), at * 4)])
+        own_ids = self.word_ids.take(place)
+        data, at = _parts(own_ids.take(coded.indices))
+        return data.view("<i4"), at[ends] // 4
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of one text."""
-        pieces = self.split(text)
-        known = self.learn([pieces], list)
-        return [i for p in pieces for i in known[p]]
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens joined by spaces, as the library gives them for a
@@ -170,22 +224,27 @@ class Encoder:
         return " ".join([self.tokens[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return Encoder(vocabulary)
+
+
 def with_token_ids(docs: DataFrame, vocabulary: str, column: str = "token_ids") -> DataFrame:
     """`docs` with the ids of each whole text as array<int>. Null and empty
     texts have none."""
 
     def start() -> Callable[[pa.RecordBatch], list]:
-        encoder = Encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
 
         def encode(batch: pa.RecordBatch) -> list:
-            texts, parts = batch.column(batch.schema.get_field_index("text")), []
-            for first in range(0, len(texts), 1000):
-                split = [encoder.split(t.as_py()) for t in texts.slice(first, 1000)]
-                known = encoder.learn(split)
-                parts += [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-            ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
-            ids = np.frombuffer(b"".join(parts), "<i4").astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
+            ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for rows, _, _ in pieces([batch]):
+                own, ends = encoder.encode_all(rows.column("text").to_pylist())
+                ids.append(own)
+                counts.append(np.diff(ends))
+            ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))]
 
         return encode
 
@@ -199,25 +258,24 @@ def with_round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     def start() -> Callable[[pa.RecordBatch], list]:
         from hashlib import sha256
 
-        encoder = Encoder(vocabulary)
-        decimal = [str(i) for i in range(encoder.size)]
+        encoder = encoder_of(vocabulary)
+        decimals = pa.array([b"%d " % i for i in range(encoder.size)], pa.binary())
+        tokens = pa.array([encoder.decode([i]).encode() + b" " for i in range(encoder.size)], pa.binary())
 
-        def kept(ids: list[int]) -> tuple[int, str, str]:
-            return len(ids), " ".join([decimal[i] for i in ids]), encoder.decode(ids)
+        def digests(names: pa.Array, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+            """Of each text's names, without the space after the last."""
+            data, at = _parts(names.take(pa.array(ids)))
+            spans = at[ends].tolist()
+            return [sha256(data[a:max(a, b - 1)]).hexdigest() for a, b in zip(spans, spans[1:])]
 
         def digest(batch: pa.RecordBatch) -> list:
-            texts = batch.column(batch.schema.get_field_index("text"))
-            counts, ids, decoded = [], [], []
-            for first in range(0, len(texts), 1000):
-                split = [encoder.split(t.as_py()) for t in texts.slice(first, 1000)]
-                known = encoder.learn(split, kept)
-                for pieces in split:
-                    found = [x for x in map(known.__getitem__, pieces) if x[0]]
-                    n, a, b = zip(*found) if found else ((), (), ())
-                    counts.append(sum(n))
-                    ids.append(sha256(" ".join(a).encode()).hexdigest())
-                    decoded.append(sha256(" ".join(b).encode()).hexdigest())
-            return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+            counts, numbers, decoded = [], [], []
+            for rows, _, _ in pieces([batch]):
+                ids, ends = encoder.encode_all(rows.column("text").to_pylist())
+                counts += np.diff(ends).tolist()
+                numbers += digests(decimals, ids, ends)
+                decoded += digests(tokens, ids, ends)
+            return [pa.array(counts, pa.int64()), pa.array(numbers, pa.string()), pa.array(decoded, pa.string())]
 
         return digest
 

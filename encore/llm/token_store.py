@@ -26,7 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.bpe import Encoder
+from encore.llm.arrow_rows import bound_batches
+from encore.llm.bpe import encoder_of
+from encore.llm.flat import pieces
 from encore.sources.scratch import new_folder
 
 MAGIC = b"CMR1"
@@ -234,7 +236,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1, b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder = TaskContext.get().partitionId(), Encoder(vocabulary)
+        part, encoder = TaskContext.get().partitionId(), encoder_of(vocabulary)
         ending = np.array([end_id], "<i4").tobytes()
         names, lengths, ids, size, before = [], [], [], 0, 0
 
@@ -246,11 +248,10 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1, b
                 ["part", "first", "doc_ids", "lengths", "block"])
 
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                split = [encoder.split(t.as_py()) for t in batch.column(1).slice(first, 500)]
-                known = encoder.learn(split)
-                for name, pieces in zip(batch.column(0).slice(first, 500).to_pylist(), split):
-                    own = b"".join(map(known.__getitem__, pieces)) + ending
+            for rows, _, _ in pieces([batch]):
+                found, ends = encoder.encode_all(rows.column("text").to_pylist())
+                for name, a, b in zip(rows.column("id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
+                    own = found[a:b].tobytes() + ending
                     names.append(name)
                     lengths.append(len(own) // 4)
                     ids.append(own)
@@ -262,6 +263,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1, b
         if names:
             yield block()
 
+    bound_batches(docs.sparkSession)
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), "text").repartitionByRange("id")
     ordered.sortWithinPartitions("id", "text").mapInArrow(run, SCHEMA).write.parquet(path)
     return path
