@@ -2,11 +2,13 @@
 
 One model is learned from toxic texts, one from ordinary ones. Each gives a
 word the product of the probabilities of its bytes, every byte predicted from
-all that stand before it in the word. Counts of a class are discounted, and
-what that frees is shared out by the counts of both classes together, which in
-turn fall back on how many different words a byte continues. A beginning that
-is rare in both classes thus counts for neither, and forms of a word never
-seen are judged by how they begin.
+all that stand before it in the word. Long words, and words of scripts that put
+no spaces between them, are read in overlapping stretches, one from every
+character, so that what stands far inside is judged like a word's beginning.
+Counts of a class are discounted, and what that frees is shared out by the
+counts of both classes together, which in turn fall back on how many different
+words a byte continues. A beginning that is rare in both classes thus counts
+for neither, and forms of a word never seen are judged by how they begin.
 
 A text's score rests on its log-likelihood ratio divided by its number of
 words, turned into a probability by a logistic curve. The curve is fitted to
@@ -27,8 +29,10 @@ from encore.llm.arrow_rows import with_computed
 from encore.llm.flat import U64, mix, pieces, signed
 from encore.sources.scratch import stored
 
-#: Bytes of a word that are looked at, from its start.
+#: Bytes of a stretch. Longer words have one from every character.
 DEPTH = 14
+#: Stretches whose beginnings are looked at together.
+ROWS = 1 << 16
 #: Taken from every count of both classes together, and from every count of one class.
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 6.0
@@ -39,22 +43,33 @@ END = U64(257)
 #: Letters and digits in lower case; other ASCII characters part words.
 LETTER = np.array([i + 32 if 65 <= i <= 90 else i if 48 <= i <= 57 or 97 <= i <= 122 or i > 127 else 0
                    for i in range(256)], np.uint8)
+#: Bytes that start a character of three or four bytes, without the block of punctuation and symbols.
+WIDE = np.array([i >= 0xE0 and i != 0xE2 for i in range(256)])
 
 
-def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(words as rows of DEPTH bytes padded with 0, text number of each)."""
+def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stretches as rows of DEPTH bytes padded with 0, text number of each,
+    whether it counts as a word)."""
     letters = np.zeros(len(data) + DEPTH + 1, np.uint8)
     letters[:len(data)] = LETTER[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     inside = letters[:len(data)] > 0
-    starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
+    begins = inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]]))
+    starts = np.flatnonzero(begins)
+    ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+    # Characters of a long word start stretches, but only wide ones stand for words.
+    long = np.zeros(len(data) + 1, np.int8)
+    long[starts[ends - starts > DEPTH]] += 1
+    long[ends[ends - starts > DEPTH]] -= 1
+    counts = begins | (inside & WIDE[data])
+    stretched = counts | ((np.cumsum(long[:-1], dtype=np.int8) > 0) & (data & 0xC0 != 0x80))
+    starts = np.flatnonzero(stretched)
     owner = np.searchsorted(offsets, starts, "right") - 1
     table = np.lib.stride_tricks.sliding_window_view(letters, DEPTH)[starts]
-    left = np.minimum(offsets[owner + 1] - starts, DEPTH).astype(np.uint8)
-    here = (table > 0) & (np.arange(DEPTH, dtype=np.uint8) < left[:, None])
-    table[~np.logical_and.accumulate(here, axis=1)] = 0
-    return table, owner
+    left = np.minimum(ends[np.searchsorted(ends, starts, "right")] - starts, DEPTH).astype(np.uint8)
+    table[np.arange(DEPTH, dtype=np.uint8) >= left[:, None]] = 0
+    return table, owner, counts[starts]
 
 
 def _distinct(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +114,9 @@ class ToxicityModel:
         """log P(word | toxic) - log P(word | ordinary) of each row, 0 below LEAST_RATIO."""
         if not len(table) or not len(self.keys):
             return np.zeros(len(table))
+        return np.concatenate([self._ratios(table[i:i + ROWS]) for i in range(0, len(table), ROWS)])
+
+    def _ratios(self, table: np.ndarray) -> np.ndarray:
         keys, real = _prefixes(table)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = (self.keys[at] == keys) & real
@@ -125,21 +143,23 @@ def _beginnings(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in pieces(batches):
-            table, owner = _word_table(data, offsets)
-            if not len(table):
+            words, owner, _ = _word_table(data, offsets)
+            if not len(words):
                 continue
             toxic = np.asarray(batch.column(batch.schema.get_field_index("toxic")))[owner].astype(np.int64)
-            table, inverse = _distinct(table)
-            by_class = np.stack([np.bincount(inverse, 1 - toxic, len(table)), np.bincount(inverse, toxic, len(table))])
-            keys, real = _prefixes(table)
-            row, column = np.nonzero(real[:, 1:])
-            key, parent = keys[row, column + 1], keys[row, column]
-            code = np.where(column < (table > 0).sum(axis=1)[row], table[row, np.minimum(column, DEPTH - 1)], 0)
-            unique, at, same = np.unique(key, return_index=True, return_inverse=True)
-            sums = [np.bincount(same, c[row], len(unique)).astype(np.int64) for c in by_class]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(unique)), pa.array(signed(parent[at])), pa.array(code[at].astype(np.int32)),
-                 *map(pa.array, sums)], ["key", "parent", "byte", "ordinary", "toxic"])
+            words, inverse = _distinct(words)
+            counts = np.stack([np.bincount(inverse, 1 - toxic, len(words)), np.bincount(inverse, toxic, len(words))])
+            for i in range(0, len(words), ROWS):
+                table, by_class = words[i:i + ROWS], counts[:, i:i + ROWS]
+                keys, real = _prefixes(table)
+                row, column = np.nonzero(real[:, 1:])
+                key, parent = keys[row, column + 1], keys[row, column]
+                code = np.where(column < (table > 0).sum(axis=1)[row], table[row, np.minimum(column, DEPTH - 1)], 0)
+                unique, at, same = np.unique(key, return_index=True, return_inverse=True)
+                sums = [np.bincount(same, c[row], len(unique)).astype(np.int64) for c in by_class]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(unique)), pa.array(signed(parent[at])), pa.array(code[at].astype(np.int32)),
+                     *map(pa.array, sums)], ["key", "parent", "byte", "ordinary", "toxic"])
 
     found = rows.select("toxic", "text").mapInArrow(run, "key long, parent long, byte int, ordinary long, toxic long")
     return found.groupBy("key", "parent", "byte").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
@@ -175,11 +195,11 @@ def with_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         def score(batch: pa.RecordBatch) -> list:
             out = [np.zeros(0)]
             for _, data, offsets in pieces(iter([batch])):
-                table, owner = _word_table(data, offsets)
+                table, owner, counts = _word_table(data, offsets)
                 distinct, inverse = _distinct(table) if len(table) else (table, np.zeros(0, np.int64))
                 texts = len(offsets) - 1
                 sums = np.bincount(owner, model.ratios(distinct)[inverse], texts)
-                out.append(sums / np.maximum(np.bincount(owner, minlength=texts), 1))
+                out.append(sums / np.maximum(np.bincount(owner[counts], minlength=texts), 1))
             return [np.concatenate(out)]
 
         return score
