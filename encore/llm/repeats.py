@@ -101,8 +101,12 @@ def _settled(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, start: np.n
     """Suffixes of a task, each beginning once: later ones are marked as
     repeated and joined to runs. With `split`, anchors with several different
     surroundings here are dealt out by these, and a mark is left in their bucket."""
+    by_doc = np.lexsort((hashes, docs))
+    fresh = np.ones(len(docs), bool)
+    fresh[1:] = (np.diff(docs[by_doc]) != 0) | (np.diff(hashes[by_doc]) != 0)
+    # Rows with the same id and text share a rank, so that their equal places stand next to each other.
     rank = np.empty(len(docs), np.int64)
-    rank[np.lexsort((hashes, docs))] = np.arange(len(docs))
+    rank[by_doc] = np.cumsum(fresh)
     key = mix(bucket) + prefix * U64(0x9E3779B97F4A7C15)
     order = np.lexsort((rank[text] << 32 | start, key))
     later = np.zeros(len(key), bool)
