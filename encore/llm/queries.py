@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, decontamination, language_model, quality, repeats, secret_scan, shards, simhash, token_store, toxicity
+from encore.llm import (
+    bpe, collocations, decontamination, language_model, mixing, quality, repeats, secret_scan, shards, simhash, token_store, toxicity,
+)
+from encore.sources.scratch import stored
 from encore.sources.store import table_path
 
 
@@ -121,3 +124,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times
+    the corpus, where sources weigh 5, 2 and 1 in turn and none is repeated
+    more than twice."""
+    rows = stored(documents(spark, folder).select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
+    found = mixing.mixed(rows, weights=(5, 2, 1), share=1.5, max_epochs=2)
+    return found.select("doc_id", "size", "source_size", "target", (F.col("whole") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most
+    beyond chance."""
+    docs = documents(spark, folder).select(F.col("lang").alias("language"), "text")
+    found = collocations.collocations(docs, limit=2000, min_count=100, longest=5)
+    return found.withColumnRenamed("language", "lang")
