@@ -33,7 +33,7 @@ def in_turn(sources, weights):
 # The texts of these tests are made up: a word repeated as often as needed.
 ROWS = [(i, source, "w " * size) for i, (source, size) in enumerate(
     [("a", 10), ("a", 30), ("b", 400), ("b", 1), ("c", 0), ("é", 77), ("Z", 500), ("Z", 3), (None, 60), (None, 0), ("", 9)])]
-ROWS += [(20, "b", None), (7, "Z", "w " * 3), (None, "Z", "w w\tw\n")]
+ROWS += [(20, "b", None), (7, "Z", "w " * 3), (None, "Z", "w w\tw\n")]
 
 
 @pytest.mark.parametrize("share", [0.3, 1.5, 1.99, 5.0])
@@ -42,7 +42,7 @@ def test_targets_and_words_taken(spark, share):
     found = mixing.mixed(docs.withColumn("size", mixing.word_count()), (5, 2, 1), share).collect()
     sizes = Counter()
     for _, source, text in ROWS:
-        sizes[source] += len((text or "").replace(" ", "_").split())
+        sizes[source] += len((text or "").split())
     want = water_filled(sizes, in_turn(sizes, (5, 2, 1)), Fraction(share) * sum(sizes.values()), 2)
     assert len(found) == len(ROWS)
     taken = Counter()
@@ -63,7 +63,7 @@ def test_the_mix_holds_the_texts_as_often_as_planned(spark):
     assert mix.columns == docs.columns
     held = Counter()
     for row in mix.collect():
-        held[row.doc_id] += len(row.text.replace(" ", "_").split())
+        held[row.doc_id] += len((row.text or "").split())
         assert any(i == row.doc_id and (text or "").startswith(row.text or "") for i, _, text in ROWS)
     assert +held == +planned
 
