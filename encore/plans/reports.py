@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, catalog, cleaning, habits, leaderboards, models, quality, retention, sketches
+from encore.operators import affinity, catalog, cleaning, forecasts, habits, leaderboards, models, patterns, quality, retention, sketches
 from encore.plans import jobs
 from encore.session import checkpoint_root
 from encore.sources.store import load_store, read_table
@@ -166,6 +166,14 @@ def country_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
     return retention.country_churn_rate(load_store(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.cohort_retention(load_store(spark, folder))
+
+
+def churn_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.churn_survival_curves(load_store(spark, folder))
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return retention.customer_segments(load_store(spark, folder))
 
@@ -186,6 +194,14 @@ def clv_by_frequency_segment(spark: SparkSession, folder: str) -> DataFrame:
     return retention.clv_by_frequency_segment(load_store(spark, folder))
 
 
+def segment_spending_decline(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.segment_spending_decline(load_store(spark, folder))
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.customer_value_forecast(load_store(spark, folder))
+
+
 def genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.genre_affinity(load_store(spark, folder))
 
@@ -202,6 +218,14 @@ def track_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.track_pair_affinity(load_store(spark, folder))
 
 
+def artist_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.artist_basket_rules(load_store(spark, folder))
+
+
+def genre_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.genre_purchase_sequences(load_store(spark, folder))
+
+
 def dedupe_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_invoice_lines(read_table(spark, folder, "invoice_line"))
 
@@ -284,6 +308,13 @@ def track_revenue_stream(spark: SparkSession, folder: str, state: str | None = N
     return incremental.read_track_revenue(spark, paths)
 
 
+def churn_alerts_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    paths = _stream_state(spark, "churn_alerts", state)
+    invoices = incremental.read_stream(spark, _stream_source(folder, "invoice"), "invoice")
+    incremental.run_changes(incremental.purchase_day_changes(invoices), paths)
+    return incremental.publish_churn_alerts(spark, paths)
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
@@ -299,6 +330,11 @@ def heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitter_tracks(load_store(spark, folder))
 
 
+def period_activity_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a summary per month and answers months, quarters and years from them."""
+    return sketches.period_activity(jobs.write_month_summaries(spark, folder, _output_folder(spark, "period_activity_summaries")))
+
+
 # ---------------------------------------------------------------- jobs that write tables
 
 
@@ -310,6 +346,16 @@ def clean_sales_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.clean_sales_tables(spark, folder, _output_folder(spark, "clean_sales_tables"))
 
 
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the sales table and the rejected lines; returns the sales table."""
+    return jobs.build_sales_mart(spark, folder, _output_folder(spark, "build_sales_mart"))
+
+
+def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the merged artist and album tables; returns what became of each artist."""
+    return jobs.merge_duplicate_artists(spark, folder, _output_folder(spark, "merge_duplicate_artists"))
+
+
 def store_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     analysis = {
         "dedupe_invoice_lines": dedupe_invoice_lines, "dedupe_playlists": dedupe_playlists,

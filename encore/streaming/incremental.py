@@ -31,7 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions import line_revenue, money_sum
+from encore.functions import line_revenue, money_sum, plus_one_year
 from encore.operators.cleaning import LINE_KEYS
 from encore.session import checkpoint_root
 from encore.sources.store import SCHEMAS
@@ -237,3 +237,41 @@ TRACK_KEYS, TRACK_VALUES = ["track_id"], ["line_count", "units", "revenue"]
 
 def read_track_revenue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return latest(spark, paths, TRACK_KEYS, TRACK_VALUES)
+
+
+# ---------------------------------------------------------------- churn alerts
+
+DAY_KEYS, DAY_VALUES = ["customer_id"], ["days"]
+
+
+def purchase_day_changes(invoices: DataFrame) -> DataFrame:
+    """The purchase days of each customer so far, in order. Several invoices on
+    a day count once, so a customer's state is bounded by the days of the data."""
+    return invoices.groupBy("customer_id").agg(F.sort_array(F.collect_set(F.to_date("invoice_date"))).alias("days"))
+
+
+def read_churn_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One row per purchase after which a customer stayed away for over a year,
+    with the date on which that was certain and the next purchase, if any.
+
+    The present is the latest purchase day of anyone. A customer's last purchase
+    so raises an alert as soon as others' purchases show that its year is over.
+    A late invoice that fills a gap changes its customer's days, and the alert
+    is gone or corrected.
+    """
+    days = latest(spark, paths, DAY_KEYS, DAY_VALUES)
+    present = days.agg(F.max(F.array_max("days"))).scalar()
+    steps = F.transform("days", lambda day, i: F.struct(
+        day.alias("last_purchase_date"), plus_one_year(day).alias("churn_date"), F.get("days", i + 1).alias("return_date")))
+    return days.select("customer_id", F.inline(steps)).where(
+        F.col("churn_date") < F.coalesce(F.col("return_date"), F.lit(present)))
+
+
+def publish_churn_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Write the current alerts to the `alerts` table beside the change table and
+    return them as written. Older changes are compacted first, so the work does
+    not grow with the number of batches. Run it after each trigger."""
+    compact(spark, paths, DAY_KEYS, DAY_VALUES)
+    target = os.path.join(os.path.dirname(paths.table), "alerts")
+    read_churn_alerts(spark, paths).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

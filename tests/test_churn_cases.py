@@ -84,6 +84,28 @@ def test_clv_means(db):
         ("High Frequency", 10.0), ("Low Frequency", 36.666667)]
 
 
+def test_cohorts_have_rows_for_months_without_purchases(db):
+    got = {(r.cohort_year, r.cohort_month, r.months_since): (r.cohort_size, r.active_customers, r.retention_percent)
+           for r in retention.cohort_retention(db).collect()}
+    # From each cohort's month to December 2020.
+    assert len(got) == 47 + 46 + 43 + 1
+    assert got[2017, 3, 0] == (1, 1, 100.0) and got[2017, 3, 12] == (1, 1, 100.0) and got[2017, 3, 13] == (1, 0, 0.0)
+    assert sum(size for (_, _, since), (size, _, _) in got.items() if since == 0) == 4
+
+
+def test_survival_by_hand(db):
+    got = rows(retention.churn_survival_curves(db), "billing_country", "days_since_first", "at_risk", "churned", "survival")
+    # Customer 4 is observed for 0 days and customer 1 for 1,400 without churning.
+    assert got == [("Canada", 1073, 1, 1, 0.0), ("USA", 365, 2, 1, 0.5)]
+
+
+def test_spending_decline_by_hand(db):
+    # Of those who bought in 2019, customers 1 and 2 bought as much in 2020, customer 3 nothing.
+    got = rows(retention.segment_spending_decline(db), "freq_segment", "total_customers", "reduced_customers", "reduced_percent",
+               "earlier_spend", "latest_spend")
+    assert got == [("Low Frequency", 3, 1, 33.33, Decimal("30.00"), Decimal("20.00"))]
+
+
 def test_timeline_breaks_same_day_ties_by_id(spark):
     # Two invoices on one day: the earlier-id one points to the same day,
     # the later one to the next purchase day.

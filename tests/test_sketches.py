@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import sketches
+from encore.plans import jobs
 from encore.sources.store import load_store
 from tests.conftest import data_folder
 
@@ -44,3 +45,29 @@ def test_heavy_hitters_bounds(db):
             assert t not in got
     for t, c in got.items():
         assert abs(c - exact[t]) <= 0.001 * n
+
+
+def test_periods_from_stored_months_keep_their_bounds(spark, db, tmp_path, request):
+    folder = data_folder(request.node.callspec.params["db"])
+    got = {(r.period_months, r.period_start): r for r in sketches.period_activity(jobs.write_month_summaries(spark, folder, str(tmp_path))).collect()}
+    start = {n: F.trunc("invoice_date", unit).alias("s") for n, unit in ((1, "month"), (3, "quarter"), (12, "year"))}
+    for n, s in start.items():
+        buyers = dict(map(tuple, db.invoice.groupBy(s).agg(F.count_distinct("customer_id")).collect()))
+        assert buyers.keys() == {day for months, day in got if months == n}
+        lines = {}
+        for day, track, count in db.invoice_line.join(db.invoice, "invoice_id").groupBy(s, "track_id").count().collect():
+            lines.setdefault(day, {})[track] = count
+        for day, exact in buyers.items():
+            row, tracks = got[n, day], lines.get(day, {})
+            found, total = {t.track_id: t.approx_lines for t in row.frequent_tracks}, sum(tracks.values())
+            assert abs(row.approx_buyers - exact) <= 0.05 * exact and len(found) == len(row.frequent_tracks)
+            assert {t for t, c in tracks.items() if c >= 0.01 * total} <= found.keys() <= {t for t, c in tracks.items() if c >= 0.009 * total}
+            assert all(abs(c - tracks[t]) <= 0.001 * total for t, c in found.items())
+
+
+def test_a_month_is_renewed_alone(spark, tmp_path):
+    first = jobs.write_month_summaries(spark, data_folder("sf0.001"), str(tmp_path))
+    before = {f.rsplit("month_summaries.parquet/", 1)[1] for f in first.inputFiles()}
+    again = jobs.write_month_summaries(spark, data_folder("sf0.001"), str(tmp_path), months=["2023-05-01"])
+    after = {f.rsplit("month_summaries.parquet/", 1)[1] for f in again.inputFiles()}
+    assert {f.split("/")[0] for f in before ^ after} == {"month=2023-05-01"} and len(before) == len(after)

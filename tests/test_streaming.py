@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from encore.operators import cleaning, leaderboards
+from encore.operators import cleaning, leaderboards, retention
 from encore.sources.store import SCHEMAS, load_store
 from encore.streaming import incremental
 from tests.conftest import data_folder
@@ -124,3 +124,35 @@ def test_compaction_keeps_results_and_skips_old_batches(spark, tmp_path):
     assert _sorted(got) == _sorted(expected)
     incremental.compact(spark, paths, keys, values)
     assert _sorted(incremental.read_track_revenue(spark, paths)) == _sorted(expected)
+
+
+def _lapses(rows):
+    """Each purchase day followed by more than a year without one."""
+    by, end = {}, max(r[2].date() for r in rows)
+    for r in rows:
+        by.setdefault(r[1], set()).add(r[2].date())
+    for customer, days in by.items():
+        days = sorted(days)
+        for day, after in zip(days, [*days[1:], None]):
+            due = day.replace(year=day.year + 1, day=28) if (day.month, day.day) == (2, 29) else day.replace(year=day.year + 1)
+            if due < (after or end):
+                yield customer, day, due, after
+
+
+def test_churn_alerts_appear_and_are_withdrawn(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    db = load_store(spark, data_folder("sf0.001"))
+    rows = sorted((tuple(r) for r in db.invoice.collect()), key=lambda r: hash(r[0] * 7919 % 1009))
+    paths, seen = incremental.StreamPaths.under(str(tmp_path / "out"), "alerts"), 0
+    # Three runs of several batches in no order of time; each goes on where the last stopped.
+    for part, upto in enumerate((200, 900, len(rows))):
+        _write_parts(str(src), rows[seen:upto], SCHEMAS["invoice"], 2, start=2 * part)
+        seen = upto
+        stream = incremental.read_stream(spark, str(src), "invoice", max_files_per_trigger=1)
+        incremental.run_changes(incremental.purchase_day_changes(stream), paths)
+        alerts = incremental.publish_churn_alerts(spark, paths)
+        assert _sorted(alerts) == _sorted(spark.createDataFrame(list(_lapses(rows[:seen])), alerts.schema))
+    first = alerts.groupBy("customer_id").agg(F.min("churn_date").alias("first_churn_date"))
+    lifecycle = retention.customer_lifecycle(db).where("first_churn_date is not null").select("customer_id", "first_churn_date")
+    assert _sorted(first) == _sorted(lifecycle)
