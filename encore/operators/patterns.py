@@ -61,14 +61,15 @@ def _genre_days(db: StoreTables) -> DataFrame:
     return days.groupBy("customer_id").agg(F.collect_list(F.struct("genre_id", "days")).alias("bought"))
 
 
-def _next_genres(allowed: Column, end: Column) -> Column:
-    """Which of the genres `allowed` a customer bought after the day `end`, each
-    with its first such day. The earliest day is kept, as it leaves the most
-    room for what follows."""
-    wanted = F.filter("bought", lambda b: F.array_contains(allowed, b["genre_id"]))
-    later = F.transform(wanted, lambda b: F.struct(
-        b["genre_id"].alias("genre_id"), F.get(F.filter(b["days"], lambda d: d > end), F.lit(0)).alias("day")))
-    return F.filter(later, lambda b: b["day"].isNotNull())
+def _next_days(profiles: DataFrame) -> DataFrame:
+    """(customer_id, day, later): for each purchase day of a customer, the first
+    later day of each genre they bought after it. That day is the only one
+    needed, as it leaves the most room for what follows."""
+    days = F.array_distinct(F.flatten(F.transform("bought", lambda b: b["days"])))
+    after = F.transform("bought", lambda b: F.struct(
+        b["genre_id"].alias("genre_id"), F.get(F.filter(b["days"], lambda d: d > F.col("day")), F.lit(0)).alias("next_day")))
+    return profiles.withColumn("day", F.explode(days)).select(
+        "customer_id", "day", F.filter(after, lambda b: b["next_day"].isNotNull()).alias("later"))
 
 
 def _continuations(counts: DataFrame) -> DataFrame:
@@ -92,6 +93,7 @@ def genre_purchase_sequences(db: StoreTables, min_support: float = 0.2) -> DataF
     with their purchases in all orders.
     """
     profiles = stored(_genre_days(db), "genre-days")
+    steps = stored(_next_days(profiles), "next-days")
     least = _least_count(min_support, profiles.count())
     followed = profiles.select("customer_id", F.inline(F.transform("bought", lambda b: F.struct(
         F.array(b["genre_id"]).alias("genre_ids"), F.get(b["days"], F.lit(0)).alias("day")))))
@@ -110,6 +112,7 @@ def genre_purchase_sequences(db: StoreTables, min_support: float = 0.2) -> DataF
             if counts.isEmpty():
                 return found
         before = counts
-        going = followed.join(_continuations(counts), "genre_ids").join(profiles, "customer_id")
-        followed = going.select("customer_id", "genre_ids", F.inline(_next_genres(F.col("allowed"), F.col("day")))).select(
-            "customer_id", F.concat("genre_ids", F.array("genre_id")).alias("genre_ids"), "day")
+        going = followed.join(_continuations(counts), "genre_ids")
+        wanted = F.filter("later", lambda b: F.array_contains("allowed", b["genre_id"]))
+        followed = going.join(steps, ["customer_id", "day"]).select("customer_id", "genre_ids", F.inline(wanted)).select(
+            "customer_id", F.concat("genre_ids", F.array("genre_id")).alias("genre_ids"), F.col("next_day").alias("day"))
