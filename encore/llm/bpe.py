@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Callable, Iterable
-from functools import cache, lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,6 @@ def byte_letters() -> list[str]:
     return [chr(b if own[b] else next(other)) for b in range(256)]
 
 
-@cache
 def character_kinds() -> np.ndarray:
     """SPACE, LETTER, NUMBER or OTHER for every code point."""
     import regex
@@ -224,10 +224,16 @@ class Encoder:
         return " ".join([self.tokens[i] for i in ids])
 
 
-@lru_cache(maxsize=1)
 def encoder_of(vocabulary: str) -> Encoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return Encoder(vocabulary)
+    """The encoder of this Python worker, which keeps its words from task to task.
+
+    Tasks bring their own copies of this module, so the encoder is kept outside
+    of it, in a module that the worker makes for the purpose.
+    """
+    kept = sys.modules.setdefault("_kept_encoder", ModuleType("_kept_encoder"))
+    if getattr(kept, "vocabulary", None) != vocabulary:
+        kept.vocabulary, kept.encoder = vocabulary, Encoder(vocabulary)
+    return kept.encoder
 
 
 def with_token_ids(docs: DataFrame, vocabulary: str, column: str = "token_ids") -> DataFrame:
