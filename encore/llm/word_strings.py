@@ -22,7 +22,7 @@ from encore.sources.scratch import stored
 COUNTED = -(1 << 62)
 #: Counted words for each bucket, and rounds in which the buckets are worked off to bound the shuffle.
 BUCKET_WORDS = 1_500_000
-ROUNDS = 3
+ROUNDS = 4
 #: Bytes of text in a chunk.
 PIECE = 1 << 20
 
@@ -40,6 +40,16 @@ def strings(hashed: np.ndarray, owner: np.ndarray, end: np.uint64) -> tuple[np.n
     return np.stack([hashed, pairs, triples]), first
 
 
+def packed(n: np.ndarray) -> bytes:
+    """Counts with all lowest bytes first, then the next ones. Most counts are
+    small, so the files' and shuffles' compression leaves about a byte of each."""
+    return n.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def chunked(docs: DataFrame, id_type: str) -> DataFrame:
     """(chunk, ids, data, ends): the texts of (id, text) rows, many to a row."""
 
@@ -69,10 +79,10 @@ def _sent(chunk: int, keys: np.ndarray, n: np.ndarray | None, buckets: int) -> p
     """Sorted keys as one row for each bucket."""
     bucket = _bucket(keys, buckets)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    cut = lambda x: pa.array([part.tobytes() for part in np.split(x, starts[1:])] if len(x) else [], pa.binary())
+    cut = lambda x, code: pa.array([code(part) for part in np.split(x, starts[1:])] if len(x) else [], pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[starts].astype(np.int32)), pa.array(np.full(len(starts), chunk)), cut(keys),
-         pa.nulls(len(starts), pa.binary()) if n is None else cut(n.astype(np.uint32))], ["bucket", "chunk", "keys", "n"])
+        [pa.array(bucket[starts].astype(np.int32)), pa.array(np.full(len(starts), chunk)), cut(keys, np.ndarray.tobytes),
+         pa.nulls(len(starts), pa.binary()) if n is None else cut(n, packed)], ["bucket", "chunk", "keys", "n"])
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -87,20 +97,20 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current, parts, known, total = bucket, [], np.zeros(0, U64), np.zeros(0, np.int64)
             keys = np.frombuffer(keys, U64)
             if chunk == COUNTED:
-                parts.append((keys, np.frombuffer(n, np.uint32)))
+                parts.append((keys, unpacked(n)))
                 continue
             if parts:
                 known, counts = map(np.concatenate, zip(*parts))
                 order, parts = np.argsort(known, kind="stable"), []
                 known = known[order]
                 starts = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
-                known, total = known[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+                known, total = known[starts], np.add.reduceat(counts[order], starts)
             found = np.zeros(len(keys), np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 found = np.where(known[at] == keys, total[at], 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.array([bucket], pa.int32()), pa.array([found.astype(np.float32).tobytes()], pa.binary())],
+                [pa.array([chunk]), pa.array([bucket], pa.int32()), pa.array([packed(found)], pa.binary())],
                 ["chunk", "bucket", "n"])
 
 
