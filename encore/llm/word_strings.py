@@ -21,7 +21,7 @@ from encore.sources.scratch import stored
 #: The chunk number of rows that count, which come before all others.
 COUNTED = -(1 << 62)
 #: Counted words for each bucket, and rounds in which the buckets are worked off to bound the shuffle.
-BUCKET_WORDS = 1_500_000
+BUCKET_WORDS = 750_000
 ROUNDS = 4
 #: Bytes of text in a chunk.
 PIECE = 1 << 20
@@ -115,7 +115,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_counts(chunks: DataFrame, training: DataFrame, start: Callable[[], Keys], words: int,
-                gathered: int = 2_000_000) -> DataFrame:
+                gathered: int = 1_000_000) -> DataFrame:
     """Stored `chunks` with `found`, how often each distinct key of a chunk, in
     ascending order, occurs in `training`, whose size is about `words`. `start`
     returns a function from (bytes, offsets) to keys."""
