@@ -3,8 +3,8 @@ that no pattern names. Everything runs as Spark expressions.
 
 Known kinds are assignments to secret-like names, access key ids and long hex
 strings. Any other run of 20 or more characters of the base64 alphabets is a
-candidate. Its encoding (hexadecimal, base32 or base64) is inferred from its
-characters, and three tests follow:
+candidate. Its encoding (letters alone, hexadecimal, base32, base36 or base64) is
+inferred from its characters, and these tests follow:
 
 * a chi-squared test of uniform use of the alphabet, in eight equal parts;
 * the serial correlation of neighbouring characters;
@@ -12,7 +12,10 @@ characters, and three tests follow:
   don't count). Ordinary words and identifiers change class rarely, encoded random bytes all the
   time. The chance of so many changes in ordinary text falls with the length.
 
-The first two must be consistent with random data. The third gives a p-value
+* the letters, where all are of one case: how much likelier they are if all
+  letters are equally frequent than if they are as frequent as in writing.
+
+The first two must be consistent with random data. The others give a p-value
 for "ordinary text", to which Benjamini-Hochberg control is applied over all
 candidates of the corpus, separately by length, so that many short ordinary
 strings don't change what long ones must show.
@@ -20,6 +23,8 @@ strings don't change what long ones must show.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +37,14 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABETS = {
+    "letters": "abcdefghijklmnopqrstuvwxyz",
     "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Shares of the letters a to z in European writing, in thousandths, roughly: the highest of several languages.
+LETTERS = (125, 22, 50, 58, 174, 23, 30, 61, 76, 8, 15, 60, 32, 98, 87, 31, 14, 70, 79, 93, 63, 18, 24, 5, 20, 11)
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 FOUND = "array<struct<start:int,end:int,match:string,value:string>>"
 #: Share of neighbouring characters that differ in class in ordinary text, at most.
@@ -76,21 +85,30 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
 
+def _letter_evidence(letter: Column) -> Column:
+    """The logarithm of how much likelier a small letter is in random data than in writing, 0 for other characters."""
+    ratios = F.array(*[F.lit(math.log(sum(LETTERS) / len(LETTERS) / n)) for n in LETTERS])
+    return F.when(letter.rlike("[a-z]"), F.element_at(ratios, F.ascii(letter) - 96)).otherwise(0.0)
+
+
 def battery(value: Column) -> Column:
     """struct(random boolean, p double): whether uniformity and serial
     correlation are consistent with random data in the inferred encoding, and
     a bound on the chance that ordinary text changes class so often."""
     bare = F.translate(F.rtrim(value, F.lit("=")), "-_", "+/")
-    hexadecimal, base32 = bare.rlike("^([0-9a-f]+|[0-9A-F]+)$"), bare.rlike("^[A-Z2-7]+$")
-    alphabet = (F.when(hexadecimal, F.lit(ALPHABETS["hex"])).when(base32, F.lit(ALPHABETS["base32"]))
-                .otherwise(F.lit(ALPHABETS["base64"])))
-    letters = F.split(F.when(hexadecimal, F.lower(bare)).otherwise(bare), "")
+    one_case = bare.rlike("^([0-9a-z]+|[0-9A-Z]+)$")
+    folded = F.when(one_case, F.lower(bare)).otherwise(bare)
+    alphabet = F.lit(ALPHABETS["base64"])
+    for name, pattern in (("base36", "^[a-z0-9]+$"), ("base32", "^[a-z2-7]+$"), ("letters", "^[a-z]+$"), ("hex", "^[0-9a-f]+$")):
+        alphabet = F.when(one_case & folded.rlike(pattern), F.lit(ALPHABETS[name])).otherwise(alphabet)
+    letters = F.split(folded, "")
     letters = F.filter(letters, lambda c: c != "")
     prepared = F.struct(
         F.transform(letters, lambda c: (F.instr(alphabet, c) - 1).cast("double")).alias("codes"),
         F.transform(letters, lambda c: F.when(c.rlike("[a-z]"), 0).when(c.rlike("[A-Z]"), 1)
                     .when(c.rlike("[0-9]"), 2).otherwise(3)).alias("classes"),
         F.length(alphabet).cast("double").alias("symbols"),
+        F.when(one_case, _sum(F.transform(letters, _letter_evidence))).otherwise(0.0).alias("letters"),
         F.greatest(F.size(letters), F.lit(2)).cast("double").alias("n"),
     )
 
@@ -115,7 +133,7 @@ def battery(value: Column) -> Column:
             F.greatest(1 - share, F.lit(1e-9)) / (1 - e))).otherwise(0.0)
         return F.struct(
             ((uneven_z < UNLIKELY_Z) & (F.abs(serial_z) < UNLIKELY_Z)).alias("random"),
-            F.when(share > e, F.exp(-(n - 1) * excess)).otherwise(1.0).alias("p"),
+            F.least(F.lit(1.0), F.exp(-F.when(share > e, (n - 1) * excess).otherwise(0.0) - x["letters"])).alias("p"),
         )
 
     return F.element_at(F.transform(F.array(prepared), tested), 1)
