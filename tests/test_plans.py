@@ -1,8 +1,11 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from encore.plans import reports
+from encore.session import TASK_SIZES
 from tests.conftest import data_folder
 
 
@@ -53,3 +56,11 @@ def test_scans_read_only_needed_columns(spark, name, table, columns):
     text = plan_text(getattr(reports, name)(spark, data_folder("sf0.001")))
     scans = [line for line in text.split("\n") if f"/{table}.parquet" in line]
     assert scans and all(f"ReadSchema: {columns}" in line for line in scans)
+
+
+def test_task_sizes_are_bounded_unless_the_session_has_its_own(spark):
+    other = spark.newSession()
+    own, free, *_ = TASK_SIZES
+    other.conf.set(own, "5m")
+    reports.genre_sales(other, data_folder("sf0.001"))
+    assert other.conf.get(own) == "5m" and other.conf.get(free) == TASK_SIZES[free]
