@@ -64,3 +64,11 @@ def test_task_sizes_are_bounded_unless_the_session_has_its_own(spark):
     other.conf.set(own, "5m")
     reports.genre_sales(other, data_folder("sf0.001"))
     assert other.conf.get(own) == "5m" and other.conf.get(free) == TASK_SIZES[free]
+
+
+def test_basket_items_are_deduplicated_where_they_lie(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name in ["genre_affinity", "album_affinity", "artist_affinity", "track_pair_affinity"]:
+        text = plan_text(getattr(reports, name)(other, data_folder("sf0.001")))
+        assert "hashpartitioning(_basket" in text and not re.search(r"hashpartitioning\(_basket#\d+L?, _item#", text)
