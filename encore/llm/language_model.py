@@ -5,7 +5,7 @@ How often a token followed the last word, and the last two, is counted exactly
 over all training texts, so what is known of word order grows with them. These
 shares are mixed with the maximum-entropy model, which judges what never stood
 together. The more often a context was seen, the more its own shares may count;
-how much is fitted to training texts, each without its own contribution.
+how much is fitted to all training texts, each word without its own contribution.
 
 In the maximum-entropy model the probability of a token is that of its class,
 given what stands before it, times that of the token within its class. The most
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrow_rows import bound_batches
@@ -49,8 +49,10 @@ STEP_TOKENS = 1 << 13
 RATE = 0.25
 #: Contexts are told apart by the binary logarithm of their count when shares are mixed.
 SIZES = 40
-#: Words of training texts that the mixture is fitted to, about.
-FITTED_WORDS = 400_000
+#: Steps of half a power of two by which probabilities are compared when the trust is fitted.
+STEPS = 128
+#: What a chunk of texts is for, in the lowest bits of its number.
+SCORED, FITTED = 1, 2
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, ...]:
@@ -251,53 +253,75 @@ def mixed(model: np.ndarray, contexts: np.ndarray, followed: np.ndarray, trust:
     return model
 
 
-def fitted_trust(model: np.ndarray, contexts: np.ndarray, followed: np.ndarray) -> np.ndarray:
-    """The trust for `mixed` under which these training tokens are most likely
-    when each is left out of the counts (expectation-maximisation)."""
-    trust = np.full((2, SIZES), 0.1)
-    for level in (0, 1):
-        seen, n = contexts[level] - 1, followed[level] - 1
+def _cells(e: Evidence) -> pa.RecordBatch:
+    """What `fitted_trust` needs of training tokens, each left out of the counts:
+    how many are alike in the sizes of both contexts and, to half a power of two,
+    in how much likelier their shares make them than the model does. The sums of
+    the logarithms keep the exact mean of each cell."""
+    cell, logs = np.zeros(len(e.model), np.int64), []
+    for seen, n in zip(e.contexts - 1, e.followed - 1):
         use = (seen > 0) & (n >= 0)
-        share, size, rest = n[use] / seen[use], _sizes(seen[use]), model[use]
+        ratio = np.where(use, n / np.maximum(seen, 1), 0) / e.model
+        log = np.log2(np.where(ratio > 0, ratio, 1))
+        step = np.where(ratio > 0, np.clip(np.floor(2 * log) + STEPS // 2, 1, STEPS - 1), 0).astype(np.int64)
+        cell = (cell * (SIZES + 1) + np.where(use, _sizes(seen), SIZES)) * STEPS + step
+        logs.append(log)
+    unique, inverse, n = np.unique(cell, return_inverse=True, return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(unique), pa.array(n), *(pa.array(np.bincount(inverse, log, len(unique))) for log in logs)],
+        ["cell", "n", "log1", "log2"])
+
+
+def fitted_trust(cells: np.ndarray, n: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The trust for `mixed` under which the training tokens counted in `_cells`
+    are most likely (expectation-maximisation)."""
+    trust, likelier = np.full((2, SIZES), 0.1), np.ones(len(cells))
+    for level, code in enumerate((cells // ((SIZES + 1) * STEPS), cells % ((SIZES + 1) * STEPS))):
+        size, step = code // STEPS, code % STEPS
+        ratio, use = np.where(step > 0, np.exp2(logs[level] / n), 0), size < SIZES
+        own_size, weight, gain = size[use], n[use], ratio[use] / likelier[use]
         # One unit for each side keeps sizes that were hardly seen from the extremes.
-        total = np.bincount(size, minlength=SIZES) + 10.0
+        total = np.bincount(own_size, weight, SIZES) + 10.0
         for _ in range(40):
-            own = trust[level][size] * share
-            own /= own + (1 - trust[level][size]) * rest
-            trust[level] = (np.bincount(size, own, SIZES) + 1) / total
-        model = mixed(model, [np.maximum(seen, 0)], [np.maximum(n, 0)], trust[level:level + 1])
+            own = trust[level][own_size] * gain
+            own /= own + 1 - trust[level][own_size]
+            trust[level] = (np.bincount(own_size, own * weight, SIZES) + 1) / total
+        part = np.where(use, trust[level][np.minimum(size, SIZES - 1)], 0)
+        likelier = part * ratio + (1 - part) * likelier
     return trust
 
 
-def scored(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def scored(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", trained: Column | None = None) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of each text.
 
     `score` is the model's log10 probability of the whole text, `base_score`
     that of its tokens by their counts in `training` alone. A-Z count as lower
     case; words are runs of other characters than ASCII white space, and one
     end follows them. Null, empty and blank texts are an end only. Repeated
-    rows are scored each.
+    rows are scored each. If `docs` holds all of `training`, the condition
+    `trained` may mark those rows, which spares looking them up twice.
     """
     bound_batches(docs.sparkSession)
     counts = stored(word_counts(training), "word-counts")
     words_known = vocabulary(counts)
     weights = train(training, words_known)
     kind = docs.schema[id_column].dataType.simpleString()
-    # A few training texts, marked by negative chunks, show how far to trust the contexts.
-    few = F.pmod(F.xxhash64("text"), F.lit(1 + words_known.total // FITTED_WORDS)) == 0
-    sample = chunked(training.where(few).select(F.col(id_column).alias("id"), "text"), kind)
-    texts = chunked(docs.select(F.col(id_column).alias("id"), "text"), kind)
-    chunks = stored(texts.unionByName(sample.withColumn("chunk", -F.col("chunk") - 2)), "texts")
+    parts = [(docs, SCORED), (training, FITTED)] if trained is None else [
+        (docs.where(~trained), SCORED), (docs.where(trained), SCORED | FITTED)]
+    texts = [chunked(rows.select(F.col(id_column).alias("id"), "text"), kind).withColumn("chunk", F.col("chunk") * 4 + use)
+             for rows, use in parts]
+    chunks = stored(texts[0].unionByName(texts[1]), "texts")
     known = with_counts(chunks, training, _keys, words_known.total)
 
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, e in _evidence(batches, words_known, weights):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(e.model), *map(pa.array, e.contexts), *map(pa.array, e.followed)], ["model", "c1", "c2", "n1", "n2"])
+            yield _cells(e)
 
-    tried = known.where("chunk < 0").mapInArrow(seen, "model double, c1 double, c2 double, n1 double, n2 double").toArrow()
-    model, *rest = (column.to_numpy() for column in tried.columns)
-    trust = fitted_trust(model, np.stack(rest[:2]), np.stack(rest[2:]))
+    chunks_for = lambda use: known.where(F.col("chunk").bitwiseAND(F.lit(use)) != 0)
+    counted = chunks_for(FITTED).mapInArrow(cells, "cell long, n long, log1 double, log2 double").groupBy("cell").agg(
+        *(F.sum(c).alias(c) for c in ("n", "log1", "log2"))).toArrow()
+    cell, n, *logs = (column.to_numpy() for column in counted.columns)
+    trust = fitted_trust(cell, n, np.stack(logs))
     room = float(np.log10(words_known.total + 0.5 * (words_known.distinct + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,5 +334,5 @@ def scored(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> D
                  total(np.log10(mixed(e.model, e.contexts, e.followed, trust)))],
                 ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return known.where("chunk >= 0").mapInArrow(
+    return chunks_for(SCORED).mapInArrow(
         run, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

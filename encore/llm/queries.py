@@ -110,7 +110,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     its word counts alone, both learned without one held-out fifth."""
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(fold() == 1, F.lit(False))
-    found = language_model.scored(docs, docs.where(~held_out))
+    found = language_model.scored(docs, docs.where(~held_out), trained=~held_out)
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
