@@ -7,6 +7,7 @@ decimal number it is written as.
 
 from __future__ import annotations
 
+import json
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -61,26 +62,36 @@ def _genre_days(db: StoreTables) -> DataFrame:
     return days.groupBy("customer_id").agg(F.collect_list(F.struct("genre_id", "days")).alias("bought"))
 
 
-def _next_days(profiles: DataFrame) -> DataFrame:
-    """(customer_id, day, later): for each purchase day of a customer, the first
-    later day of each genre they bought after it. That day is the only one
-    needed, as it leaves the most room for what follows."""
-    days = F.array_distinct(F.flatten(F.transform("bought", lambda b: b["days"])))
-    after = F.transform("bought", lambda b: F.struct(
-        b["genre_id"].alias("genre_id"), F.get(F.filter(b["days"], lambda d: d > F.col("day")), F.lit(0)).alias("next_day")))
-    return profiles.withColumn("day", F.explode(days)).select(
-        "customer_id", "day", F.filter(after, lambda b: b["next_day"].isNotNull()).alias("later"))
+def _next_days(profiles: DataFrame, genres: list[int]) -> DataFrame:
+    """(next_days): per customer an array for each of their purchase days, numbered
+    from 1, and first one for the time before. It holds for each of `genres` the
+    number of the first later day on which they bought it, or NULL. That day is
+    the only one needed, as it leaves the most room for what follows."""
+    own = lambda g: F.get(F.filter("bought", lambda b: b["genre_id"] == g), F.lit(0))["days"]
+    days = profiles.select(F.array_sort(F.array_distinct(F.flatten(F.transform("bought", lambda b: b["days"])))).alias("all_days"),
+                           F.transform(F.array(*map(F.lit, genres)), own).alias("genre_days"))
+    later = lambda n: lambda d: (n == 0) | (d > F.get("all_days", n - 1))
+    number = lambda n: lambda own_days: F.array_position("all_days", F.get(F.filter(own_days, later(n)), F.lit(0))).cast("int")
+    return days.select(F.transform(F.sequence(F.lit(0), F.size("all_days")), lambda n: F.transform("genre_days", number(n))).alias("next_days"))
 
 
-def _continuations(counts: DataFrame) -> DataFrame:
-    """(genre_ids, allowed): the frequent sequences of one length with the genres
-    that may follow. Without its first genre, a longer sequence is frequent too."""
-    size = F.size("genre_ids")
-    ends = counts.select(F.slice("genre_ids", F.lit(1), size - 1).alias("_middle"), F.element_at("genre_ids", -1).alias("_last"))
-    middle = F.slice("genre_ids", F.lit(2), size - 1)
-    onward = counts.select("genre_ids", middle.alias("_middle")).join(ends, "_middle")
-    return onward.where(~F.array_contains("genre_ids", F.col("_last"))).groupBy("genre_ids").agg(
-        F.collect_list("_last").alias("allowed"))
+def _longer(sequences: list[tuple[int, ...]], genres: int) -> list[tuple[int, ...]]:
+    """Sequences with one more genre that can be frequent, as they are without their first genre."""
+    known = set(sequences)
+    return [(*s, g) for s in sequences for g in range(genres) if g not in s and (not s or (*s[1:], g) in known)]
+
+
+def _follow(followed: DataFrame, carried: list[tuple[int, ...]], longer: list[tuple[int, ...]]) -> DataFrame:
+    """The customers with those of the `longer` sequences that they follow, each
+    with the day on which it is complete. They come with the places in
+    `carried` of those they followed so far."""
+    onward = {s: [] for s in carried}
+    for place, s in enumerate(longer):
+        onward[s[:-1]].append({"genre": s[-1], "place": place})
+    steps = F.from_json(F.lit(json.dumps([onward[s] for s in carried])), "array<array<struct<genre:int,place:int>>>")
+    reached = lambda f: F.transform(F.get(steps, f["place"]), lambda o: F.struct(
+        o["place"].alias("place"), F.get(F.get("next_days", f["day"]), o["genre"]).alias("day")))
+    return followed.select("next_days", F.filter(F.flatten(F.transform("followed", reached)), lambda f: f["day"].isNotNull()).alias("followed"))
 
 
 def genre_purchase_sequences(db: StoreTables, min_support: float = 0.2) -> DataFrame:
@@ -89,30 +100,23 @@ def genre_purchase_sequences(db: StoreTables, min_support: float = 0.2) -> DataF
 
     `next_percent` is the share of those who followed the sequence up to its
     last genre and then bought that too. Sequences grow by one genre at a time.
-    A customer is carried along with the frequent sequences they follow, never
-    with their purchases in all orders.
+    A customer is one row that carries the frequent sequences they follow, so
+    customers never move between tasks. Only the frequent sequences and their
+    counts are gathered; their number depends on the genres, not on customers.
     """
     profiles = stored(_genre_days(db), "genre-days")
-    steps = stored(_next_days(profiles), "next-days")
-    least = _least_count(min_support, profiles.count())
-    followed = profiles.select("customer_id", F.inline(F.transform("bought", lambda b: F.struct(
-        F.array(b["genre_id"]).alias("genre_ids"), F.get(b["days"], F.lit(0)).alias("day")))))
-    before = found = None
-    while True:
-        followed = stored(followed, "followed")
-        counts = stored(followed.groupBy("genre_ids").agg(F.count(F.lit(1)).alias("customer_count")).where(
-            F.col("customer_count") >= least), "sequences")
-        if before is not None:
-            shorter = before.select(F.col("genre_ids").alias("_shorter"), F.col("customer_count").alias("_followed"))
-            start = F.slice("genre_ids", F.lit(1), F.size("genre_ids") - 1)
-            rows = counts.withColumn("_shorter", start).join(shorter, "_shorter").select(
-                "genre_ids", "customer_count",
-                to_double(half_up_ratio(F.col("customer_count") * 100, F.col("_followed"), 2, scale=0)).alias("next_percent"))
-            found = rows if found is None else found.unionByName(rows)
-            if counts.isEmpty():
-                return found
-        before = counts
-        going = followed.join(_continuations(counts), "genre_ids")
-        wanted = F.filter("later", lambda b: F.array_contains("allowed", b["genre_id"]))
-        followed = going.join(steps, ["customer_id", "day"]).select("customer_id", "genre_ids", F.inline(wanted)).select(
-            "customer_id", F.concat("genre_ids", F.array("genre_id")).alias("genre_ids"), F.col("next_day").alias("day"))
+    spark, least = profiles.sparkSession, _least_count(min_support, profiles.count())
+    buyers = profiles.select(F.explode("bought.genre_id").alias("genre_id")).groupBy("genre_id").agg(F.count(F.lit(1)).alias("n"))
+    genres = sorted(r.genre_id for r in buyers.where(F.col("n") >= least).collect())
+    nothing = F.array(F.struct(F.lit(0).alias("place"), F.lit(0).alias("day")))
+    followed = _next_days(profiles, genres).withColumn("followed", nothing) if genres else None
+    carried, before, found = [()], {(): 0}, []
+    while longer := _longer([*before], len(genres)):
+        followed = stored(_follow(followed, carried, longer), "followed")
+        counts = followed.select(F.explode("followed.place").alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+        frequent = {longer[r.place]: r.n for r in counts.where(F.col("n") >= least).collect()}
+        found += [([genres[g] for g in s], n, before[s[:-1]]) for s, n in frequent.items() if len(s) > 1]
+        carried, before = longer, frequent
+    rows = spark.createDataFrame(found, "genre_ids array<bigint>, customer_count bigint, _followed bigint")
+    return rows.select("genre_ids", "customer_count", to_double(
+        half_up_ratio(F.col("customer_count") * 100, F.col("_followed"), 2, scale=0)).alias("next_percent"))

@@ -84,3 +84,10 @@ def test_genre_orders_equal_brute_force(db, sales):
 def test_nothing_sold(spark):
     assert patterns.artist_basket_rules(store(spark)).count() == 0
     assert patterns.genre_purchase_sequences(store(spark)).count() == 0
+
+
+def test_customers_carry_only_sequences_that_can_be_frequent():
+    assert patterns._longer([()], 3) == [(0,), (1,), (2,)]
+    assert patterns._longer([(0,), (2,)], 3) == [(0, 2), (2, 0)]
+    assert patterns._longer([(0, 1), (1, 2), (2, 0)], 3) == [(0, 1, 2), (1, 2, 0), (2, 0, 1)]
+    assert patterns._longer([(0, 1), (2, 0)], 3) == [(2, 0, 1)]
