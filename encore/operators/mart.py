@@ -1,18 +1,18 @@
 """The analysis-ready sales table: every invoice line is either usable and
 enriched, or set aside with the reason.
 
-A line's fate is found by joins on unique ids, so the best-selling track or a
-line re-sent a million times is never gathered in one task: repeats are first
-reduced to the id that stays, and that id is looked up per line.
+Lines move twice at most: to their track while they have few columns, and to
+their invoice, where re-sent lines are found as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import line_revenue
-from encore.operators.cleaning import dedupe_invoice_lines
+from encore.operators.cleaning import LINE_KEYS
+from encore.sources.scratch import stored
 from encore.sources.store import StoreTables
 
 DUPLICATE, MISSING_INVOICE, MISSING_TRACK = "duplicate", "missing invoice", "missing track"
@@ -41,16 +41,18 @@ def conformed_countries(invoice: DataFrame) -> DataFrame:
 def routed_lines(db: StoreTables) -> DataFrame:
     """Every invoice line with the columns of the sales table and `reason`:
     NULL for usable lines, else why the line is set aside."""
-    kept = dedupe_invoice_lines(db.invoice_line).select("invoice_line_id", F.lit(True).alias("_kept"))
+    countries = stored(conformed_countries(db.invoice), "countries")
     invoices = db.invoice.select("invoice_id", "customer_id", "invoice_date", "billing_country", F.lit(True).alias("_invoice"))
-    invoices = invoices.join(conformed_countries(db.invoice), "billing_country", "left").drop("billing_country")
+    invoices = invoices.join(countries, "billing_country", "left").drop("billing_country")
     albums = db.album.select("album_id", "artist_id")
     tracks = db.track.select("track_id", "genre_id", "album_id", F.lit(True).alias("_track")).join(albums, "album_id", "left")
+    # Lines meet their invoice last: equal lines are then in one place already and are compared without moving again.
+    joined = db.invoice_line.join(tracks, "track_id", "left").join(invoices, "invoice_id", "left")
+    first = F.min("invoice_line_id").over(Window.partitionBy(*LINE_KEYS))
     reason = (
-        F.when(F.col("_kept").isNull(), DUPLICATE)
+        F.when(~F.coalesce(F.col("invoice_line_id") == F.col("_first"), F.lit(False)), DUPLICATE)
         .when(F.col("_invoice").isNull(), MISSING_INVOICE)
         .when(F.col("_track").isNull(), MISSING_TRACK)
     )
-    joined = db.invoice_line.join(kept, "invoice_line_id", "left").join(invoices, "invoice_id", "left").join(tracks, "track_id", "left")
-    return joined.withColumns({"revenue": line_revenue(), "billing_country": F.col("conformed"), "reason": reason}).select(
+    return joined.withColumn("_first", first).withColumns({"revenue": line_revenue(), "billing_country": F.col("conformed"), "reason": reason}).select(
         *MART_COLUMNS, "reason")

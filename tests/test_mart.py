@@ -1,12 +1,13 @@
 """The sales mart and the merge of repeated artists, on hand-made rows and whole tables."""
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal as D
 
 from encore.operators import mart
 from encore.plans import jobs
-from encore.sources.store import read_table, table_path
+from encore.sources.store import load_store, read_table, table_path
 from tests.conftest import data_folder
 from tests.frames import store, table
 
@@ -29,6 +30,14 @@ def test_lines_are_routed_by_hand(spark):
     assert (got[6].album_id, got[6].artist_id, got[7].album_id) == (6, None, None)
 
 
+def test_lines_move_only_to_their_track_and_invoice(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = mart.routed_lines(load_store(other, data_folder("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/invoice_line.parquet") == 1
+    assert not re.search(r"hashpartitioning\((invoice_line_id|invoice_id#\d+L?, track_id)", plan)
+
+
 def test_both_tables_add_up_and_a_rerun_doubles_nothing(spark, tmp_path):
     source, target = data_folder("odd"), str(tmp_path)
     for _ in range(2):
