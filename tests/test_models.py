@@ -127,3 +127,39 @@ def test_recommendations_take_ids_beyond_32_bits(spark):
                track=[{"track_id": big + t, "name": f"T{t}", "unit_price": D("1.00")} for t in range(5)])
     found = models.track_recommendations(db, n=2, rank=2, clusters=2).collect()
     assert found and all(r.customer_id >= big and r.track_id >= big for r in found)
+
+
+def test_clusters_rank_only_as_many_tracks_as_a_customer_can_need(spark, monkeypatch):
+    rnd = random.Random(5)
+    bought = {c: set(rnd.choices(range(60), range(60, 0, -1), k=rnd.choice([1, 3, 6]))) for c in range(40)}
+    bought[40] = set(range(58))  # leaves fewer tracks than are asked for
+    pairs = [(c, t) for c, tracks in bought.items() for t in tracks]
+    db = store(spark, invoice=[{"invoice_id": c, "customer_id": c, "invoice_date": dt.datetime(2021, 1, 1),
+                                "total": D("1.00")} for c in bought],
+               invoice_line=[{"invoice_line_id": i, "invoice_id": c, "track_id": t, "unit_price": D("1.00"), "quantity": 1}
+                             for i, (c, t) in enumerate(pairs)],
+               track=[{"track_id": t, "name": f"T{t}", "unit_price": D("1.00")} for t in range(60)])
+    kept, keep = {}, models.stored
+
+    def stored(df, name):
+        kept[name] = keep(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(models, "stored", stored)
+
+    def expected():
+        group = dict(kept["clusters"].select("customer_id", "_c").collect())
+        for c, own in bought.items():
+            peers = [p for p in bought if group[p] == group[c]]
+            share = lambda t, among: sum(t in bought[p] for p in among) / len(among)
+            sold = {t for tracks in bought.values() for t in tracks}
+            best = sorted(sold - own, key=lambda t: (-(0.5 * share(t, peers) + 0.5 * share(t, bought)), t))
+            yield from ((c, t, rank) for rank, t in enumerate(best[:4], 1))
+
+    found = models.track_recommendations(db, n=4, rank=2, clusters=3)
+    assert sorted(tuple(r) for r in found.select("customer_id", "track_id", "rank").collect()) == sorted(expected())
+    del bought[40]
+    few = db.replace(invoice=db.invoice.where("customer_id < 40"))
+    found = models.track_recommendations(few, n=4, rank=2, clusters=3)
+    assert sorted(tuple(r) for r in found.select("customer_id", "track_id", "rank").collect()) == sorted(expected())
+    assert kept["rankings"].count() <= 3 * (4 + max(map(len, bought.values())))
