@@ -20,14 +20,16 @@ Weights are learned in one pass: each task takes gradient steps over its share
 of the texts, and the tasks' weights are averaged, feature by feature,
 according to how often each of them saw the feature.
 
-The classes of frequent words, a bounded number, go to all tasks. Counts of
-words and strings are looked up by Spark for each chunk of text.
+The classes of frequent words, a bounded number, go to all tasks. Texts are cut
+into words once; counts of words and strings are looked up by Spark for each
+chunk of them, and what is known of each token is stored for the last two steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrow_rows import bound_batches
-from encore.llm.flat import U64, SpanHasher, mix, pieces, signed, words
-from encore.llm.word_strings import chunked, strings, texts_of, unpacked, with_counts
+from encore.llm.flat import U64, SpanHasher, mix, signed, words
+from encore.llm.word_strings import ROUNDS, Words, cell, chunked, chunks_of, packed, strings, unpacked, with_counts
 from encore.sources.scratch import stored
 
 END = U64(0x5EED)
@@ -46,6 +48,8 @@ SHARED_CLASSES = 12
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 FEATURE_ROWS = 1 << 16
 STEP_TOKENS = 1 << 13
+#: Tokens whose classes are predicted at once, few enough for a processor's cache.
+BLOCK_TOKENS = 1 << 10
 RATE = 0.25
 #: Contexts are told apart by the binary logarithm of their count when shares are mixed.
 SIZES = 40
@@ -79,29 +83,29 @@ def features(hashed: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return (mix(keys) >> U64(48)).astype(np.int64)
 
 
-def word_counts(docs: DataFrame, gathered: int = 1_000_000) -> DataFrame:
+def word_counts(chunks: DataFrame, gathered: int = 1_000_000) -> DataFrame:
     """(word hash, shared class, n) over whole texts, an end for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, parts, size = SpanHasher(lower=True), [], 0
+        parts, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            hashed, kinds = (np.concatenate(x) for x in zip(*parts))
-            unique, at, n = np.unique(hashed, return_index=True, return_counts=True)
+        def summed() -> pa.RecordBatch:
+            hashed, kinds, n = (np.concatenate(x) for x in zip(*parts))
+            unique, at, place = np.unique(hashed, return_index=True, return_inverse=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(signed(unique)), pa.array(kinds[at].astype(np.int32)), pa.array(n)], ["word", "kind", "n"])
+                [pa.array(signed(unique)), pa.array(kinds[at].astype(np.int32)),
+                 pa.array(np.bincount(place, n).astype(np.int64))], ["word", "kind", "n"])
 
-        for _, data, offsets in pieces(batches, "text", 1 << 20):
-            hashed, kinds, _ = tokens(data, offsets, hasher)
-            parts.append((hashed, kinds.astype(np.int8)))
-            size += len(hashed)
+        for chunk in chunks_of(batches):
+            parts.append((chunk.distinct, chunk.kind.astype(np.int8), np.bincount(chunk.place)))
+            size += len(chunk.distinct)
             if size > gathered:
-                yield counted()
+                yield summed()
                 parts, size = [], 0
         if parts:
-            yield counted()
+            yield summed()
 
-    found = docs.select("text").mapInArrow(run, "word long, kind int, n long")
+    found = chunks.mapInArrow(run, "word long, kind int, n long")
     return found.groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
 
 
@@ -139,36 +143,60 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, np.sort(found), np.argsort(found), norms)
 
 
+def _class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The probability of each class for tokens with the features `rows`."""
+    out = np.empty((len(rows), weights.shape[1]), weights.dtype)
+    for i in range(0, len(rows), BLOCK_TOKENS):
+        last, both, before = rows[i:i + BLOCK_TOKENS].T
+        part = np.take(weights, last, axis=0, out=out[i:i + BLOCK_TOKENS], mode="clip")
+        part += weights[both]
+        part += weights[before]
+        part += weights[FEATURE_ROWS]
+        part -= part.max(axis=1, keepdims=True)
+        np.exp(part, out=part)
+        part /= part.sum(axis=1, keepdims=True)
+    return out
+
+
 def _class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]] + weights[FEATURE_ROWS]
-    total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+    return np.log(_class_shares(weights, rows))
+
+
+def _summed(error: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows `order` of `error`, a new sum at each of `starts`. Most
+    features occur once in a step, and adding up costs far more than copying."""
+    total, size = error[order[starts]], np.diff(np.append(starts, len(order)))
+    more = np.flatnonzero(size > 1)
+    if len(more):
+        later = np.delete(order, starts)
+        total[more] += np.add.reduceat(error[later], (starts - np.arange(len(starts)))[more], axis=0)
+    return total
 
 
 def _learn(weights: np.ndarray, spread: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step, scaled by the sizes of earlier gradients (AdaGrad)."""
-    error = np.exp(_class_logs(weights, rows))
+    error = _class_shares(weights, rows)
     error[np.arange(len(rows)), classes] -= 1
     flat = rows.T.ravel()
-    order = np.argsort(flat, kind="stable")
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(flat[order]) > 0]))
-    touched = np.append(flat[order][starts], FEATURE_ROWS)
-    slope = np.concatenate([np.add.reduceat(error[order % len(rows)], starts, axis=0), error.sum(axis=0)[None]])
-    spread[touched] += (slope * slope).mean(axis=1)
-    weights[touched] -= RATE * slope / np.sqrt(spread[touched] + 1e-6)[:, None]
+    # Sorting features together with their places is faster than argsort.
+    feature, order = np.divmod(np.sort(flat * len(flat) + np.arange(len(flat))), len(flat))
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(feature) > 0]))
+    touched = np.append(feature[starts], FEATURE_ROWS)
+    slope = np.concatenate([_summed(error, order % len(rows), starts), error.sum(axis=0)[None]])
+    spread[touched] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+    slope *= (RATE / np.sqrt(spread[touched] + 1e-6))[:, None]
+    weights[touched] -= slope
     seen[touched] += np.append(np.diff(np.append(starts, len(flat))), len(rows))
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Class weights of every feature, from all of `docs`."""
+def train(chunks: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Class weights of every feature, from all of `chunks`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher(lower=True)
         weights = np.zeros((FEATURE_ROWS + 1, CLASSES), np.float32)
         spread, seen = np.zeros(FEATURE_ROWS + 1, np.float32), np.zeros(FEATURE_ROWS + 1, np.float32)
-        for _, data, offsets in pieces(batches, "text", 1 << 20):
-            hashed, kinds, owner = tokens(data, offsets, hasher)
-            rows, classes = features(hashed, owner), vocabulary.classes(hashed, kinds)
+        for chunk in chunks_of(batches):
+            rows, classes = features(chunk.hashed, chunk.owner), vocabulary.classes(chunk.distinct, chunk.kind)[chunk.place]
             for i in range(0, len(rows), STEP_TOKENS):
                 _learn(weights, spread, seen, rows[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
         if seen[FEATURE_ROWS]:
@@ -176,12 +204,12 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([summed.tobytes()], pa.binary())], ["sums"])
 
     # The sums have the size of the model; tasks add them up in a tree before the driver sees the last few.
-    learned, parts = docs.select("text").mapInArrow(run, "sums binary"), docs.rdd.getNumPartitions()
+    learned, parts = chunks.mapInArrow(run, "sums binary"), chunks.rdd.getNumPartitions()
     while parts > 8:
         parts = -(-parts // 16)
         learned = learned.repartition(parts).mapInArrow(_added, "sums binary")
     summed = np.zeros((FEATURE_ROWS + 1, CLASSES + 1), np.float32)
-    for sums in learned.toArrow()["sums"]:
+    for sums in stored(learned, "weights").toArrow()["sums"]:
         summed += np.frombuffer(sums.as_buffer(), np.float32).reshape(summed.shape)
     return summed[:, :-1] / np.maximum(summed[:, -1:], 1)
 
@@ -197,14 +225,9 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
 
-def _keys() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _words() -> Words:
     hasher = SpanHasher(lower=True)
-
-    def keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        hashed, _, owner = tokens(data, offsets, hasher)
-        return strings(hashed, owner, END)[0]
-
-    return keys
+    return lambda data, offsets: tokens(data, offsets, hasher)
 
 
 @dataclass
@@ -220,24 +243,41 @@ class Evidence:
     followed: np.ndarray
 
 
-def _evidence(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary,
-              weights: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Evidence]]:
-    hasher = SpanHasher(lower=True)
-    for row, data, offsets in texts_of(batches):
-        hashed, kinds, owner = tokens(data, offsets, hasher)
-        keys, first = strings(hashed, owner, END)
-        found = row.column(row.schema.get_field_index("found"))[0].as_py()
-        _, inverse = np.unique(keys, return_inverse=True)
-        n = np.concatenate([unpacked(part) for part in found])[inverse.reshape(keys.shape)].astype(float)
-        # An end stands before each text. First tokens have no longer context.
-        contexts = np.stack([np.where(first, n[0, -1], np.roll(n[0], 1)), np.where(first, 0, np.roll(n[1], 1))])
-        rows, classes = features(hashed, owner), vocabulary.classes(hashed, kinds)
-        model = np.where(classes >= OWN_CLASSES, n[0] + 0.5, 1) / vocabulary.norms[classes]
-        for i in range(0, len(rows), STEP_TOKENS):
-            part = slice(i, i + STEP_TOKENS)
-            logs = _class_logs(weights, rows[part])
-            model[part] *= np.exp(logs[np.arange(len(logs)), classes[part]])
-        yield row, Evidence(owner, n[0], model, contexts, n[1:])
+def judged(known: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, id_type: str) -> DataFrame:
+    """What `_evidence` reads, for each of the chunks with counts in `known`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_of(batches):
+            hashed = chunk.hashed
+            keys, _ = strings(hashed, chunk.owner, END)
+            _, inverse = np.unique(keys, return_inverse=True)
+            n = np.concatenate([unpacked(part) for part in cell(chunk.row, "found")])[inverse.reshape(keys.shape)]
+            rows, classes = features(hashed, chunk.owner), vocabulary.classes(chunk.distinct, chunk.kind)[chunk.place]
+            model = np.where(classes >= OWN_CLASSES, n[0] + 0.5, 1) / vocabulary.norms[classes]
+            for i in range(0, len(rows), BLOCK_TOKENS):
+                part = slice(i, i + BLOCK_TOKENS)
+                shares = _class_shares(weights, rows[part])
+                model[part] *= np.maximum(shares[np.arange(len(shares)), classes[part]], np.finfo(np.float32).tiny)
+            kept = [chunk.row.column(chunk.row.schema.get_field_index(c)) for c in ("chunk", "ids", "sizes")]
+            parts = *(packed(x) for x in n), packed(model.astype(np.float32).view(np.uint32))
+            yield pa.RecordBatch.from_arrays(
+                [*kept, *(pa.array([x], pa.binary()) for x in parts)], ["chunk", "ids", "sizes", "n1", "n2", "n3", "model"])
+
+    return known.mapInArrow(
+        run, f"chunk long, ids array<{id_type}>, sizes binary, n1 binary, n2 binary, n3 binary, model binary")
+
+
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Evidence]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1)
+            sizes, *n, model = (unpacked(cell(row, c)) for c in ("sizes", "n1", "n2", "n3", "model"))
+            n, first = np.stack(n).astype(float), np.zeros(len(model), bool)
+            first[np.cumsum(sizes) - sizes] = True
+            # An end stands before each text. First tokens have no longer context.
+            contexts = np.stack([np.where(first, n[0, -1], np.roll(n[0], 1)), np.where(first, 0, np.roll(n[1], 1))])
+            model = model.astype(np.uint32).view(np.float32).astype(float)
+            yield row, Evidence(np.repeat(np.arange(len(sizes)), sizes), n[0], model, contexts, n[1:])
 
 
 def _sizes(contexts: np.ndarray) -> np.ndarray:
@@ -302,30 +342,34 @@ def scored(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", trai
     `trained` may mark those rows, which spares looking them up twice.
     """
     bound_batches(docs.sparkSession)
-    counts = stored(word_counts(training), "word-counts")
-    words_known = vocabulary(counts)
-    weights = train(training, words_known)
     kind = docs.schema[id_column].dataType.simpleString()
     parts = [(docs, SCORED), (training, FITTED)] if trained is None else [
         (docs.where(~trained), SCORED), (docs.where(trained), SCORED | FITTED)]
-    texts = [chunked(rows.select(F.col(id_column).alias("id"), "text"), kind).withColumn("chunk", F.col("chunk") * 4 + use)
+    texts = [chunked(rows.select(F.col(id_column).alias("id"), "text"), kind, _words).withColumn("chunk", F.col("chunk") * 4 + use)
              for rows, use in parts]
-    chunks = stored(texts[0].unionByName(texts[1]), "texts")
-    known = with_counts(chunks, training, _keys, words_known.total)
+    chunks_for = lambda rows, use: rows.where(F.col("chunk").bitwiseAND(F.lit(use)) != 0)
+    chunks = stored(texts[0].unionByName(texts[1]), "words")
+    learned = chunks_for(chunks, FITTED)
+    words_known = vocabulary(stored(word_counts(learned), "word-counts"))
+    weights = train(learned, words_known)
+    known = with_counts(chunks, END, FITTED)
+    # A part of the chunks at a time bounds the shuffle that brings them their counts.
+    found = reduce(DataFrame.unionByName, [
+        stored(judged(known.where(F.pmod(F.hash("chunk"), F.lit(ROUNDS)) == turn), words_known, weights, kind), "evidence")
+        for turn in range(ROUNDS)])
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, e in _evidence(batches, words_known, weights):
+        for _, e in _evidence(batches):
             yield _cells(e)
 
-    chunks_for = lambda use: known.where(F.col("chunk").bitwiseAND(F.lit(use)) != 0)
-    counted = chunks_for(FITTED).mapInArrow(cells, "cell long, n long, log1 double, log2 double").groupBy("cell").agg(
+    counted = chunks_for(found, FITTED).mapInArrow(cells, "cell long, n long, log1 double, log2 double").groupBy("cell").agg(
         *(F.sum(c).alias(c) for c in ("n", "log1", "log2"))).toArrow()
     cell, n, *logs = (column.to_numpy() for column in counted.columns)
     trust = fitted_trust(cell, n, np.stack(logs))
     room = float(np.log10(words_known.total + 0.5 * (words_known.distinct + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, e in _evidence(batches, words_known, weights):
+        for row, e in _evidence(batches):
             ids = row.column(row.schema.get_field_index("ids")).flatten()
             total = lambda x: pa.array(np.bincount(e.owner, x, len(ids)))
             yield pa.RecordBatch.from_arrays(
@@ -334,5 +378,5 @@ def scored(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", trai
                  total(np.log10(mixed(e.model, e.contexts, e.followed, trust)))],
                 ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return chunks_for(SCORED).mapInArrow(
+    return chunks_for(found, SCORED).mapInArrow(
         run, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

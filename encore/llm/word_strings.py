@@ -2,13 +2,15 @@
 
 The distinct strings of a corpus grow with it and fit no single task. Each is
 known by a 64-bit hash, whose upper bits are its bucket. Tasks send the hashes
-they count, or ask for, to the buckets as sorted arrays, each hash once for
-many texts; so the most frequent string costs a bucket no more than a rare one.
+of a chunk to the buckets as sorted arrays, each hash once with how often it
+occurs; so the most frequent string costs a bucket no more than a rare one. The
+bucket adds them up and answers every chunk with the sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,14 @@ from pyspark.sql import functions as F
 from encore.llm.flat import U64, mix, pieces
 from encore.sources.scratch import stored
 
-#: The chunk number of rows that count, which come before all others.
-COUNTED = -(1 << 62)
-#: Counted words for each bucket, and rounds in which the buckets are worked off to bound the shuffle.
+#: Words for each bucket, and rounds in which the buckets are worked off to bound the shuffle.
 BUCKET_WORDS = 750_000
 ROUNDS = 4
 #: Bytes of text in a chunk.
 PIECE = 1 << 20
 
-Keys = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: From (bytes, offsets) to the hash, kind and text number of each word.
+Words = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def strings(hashed: np.ndarray, owner: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -41,112 +42,149 @@ def strings(hashed: np.ndarray, owner: np.ndarray, end: np.uint64) -> tuple[np.n
 
 
 def packed(n: np.ndarray) -> bytes:
-    """Counts with all lowest bytes first, then the next ones. Most counts are
-    small, so the files' and shuffles' compression leaves about a byte of each."""
-    return n.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers from 0 up, compressed. All lowest bytes come first, then the
+    next ones, as far as the largest number needs them."""
+    width = max(1, (int(n.max()).bit_length() + 7) // 8) if len(n) else 1
+    planes = n.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return np.array([width, len(n)], "<i4").tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    width, n = np.frombuffer(data, "<i4", 2).tolist()
+    planes = pa.decompress(memoryview(data)[8:], decompressed_size=width * n, codec="zstd")
+    full = np.zeros((n, 8), np.uint8)
+    full[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, n).T
+    return full.view("<i8").ravel()
 
 
-def chunked(docs: DataFrame, id_type: str) -> DataFrame:
-    """(chunk, ids, data, ends): the texts of (id, text) rows, many to a row."""
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, by their distances."""
+    return packed(np.diff(keys, prepend=U64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data).view(U64), dtype=U64)
+
+
+def counted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of `x` in ascending order, and how often each occurs."""
+    x = np.sort(x)
+    starts = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]])) if len(x) else np.zeros(0, np.int64)
+    return x[starts], np.diff(np.append(starts, len(x)))
+
+
+@dataclass
+class Chunk:
+    """The words of many texts: distinct hashes in ascending order with their
+    kinds, and for each word its place among them and its text."""
+
+    row: pa.RecordBatch
+    distinct: np.ndarray
+    kind: np.ndarray
+    place: np.ndarray
+    owner: np.ndarray
+
+    @property
+    def hashed(self) -> np.ndarray:
+        return self.distinct[self.place]
+
+
+def chunked(docs: DataFrame, id_type: str, start: Callable[[], Words]) -> DataFrame:
+    """The words of (id, text) rows, many texts to a row, for `chunks_of`. Later
+    steps need not read the texts again. `start` is called once in each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        chunk = TaskContext.get().partitionId() << 36
+        words_of, chunk = start(), TaskContext.get().partitionId() << 36
         for batch, data, offsets in pieces(batches, "text", PIECE):
+            hashed, kinds, owner = words_of(data, offsets)
+            distinct, at, place = np.unique(hashed, return_index=True, return_inverse=True)
             ids = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(0))
+            parts = packed_keys(distinct), packed(kinds[at]), packed(place), packed(np.bincount(owner, minlength=len(batch)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), ids, pa.array([data.tobytes()], pa.binary()), pa.array([offsets.tobytes()], pa.binary())],
-                ["chunk", "ids", "data", "ends"])
+                [pa.array([chunk]), ids, pa.array([len(hashed)]), *(pa.array([part], pa.binary()) for part in parts)],
+                ["chunk", "ids", "size", "words", "kinds", "places", "sizes"])
             chunk += 1
 
-    return docs.mapInArrow(run, f"chunk long, ids array<{id_type}>, data binary, ends binary")
+    return docs.mapInArrow(
+        run, f"chunk long, ids array<{id_type}>, size long, words binary, kinds binary, places binary, sizes binary")
 
 
-def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(row, bytes, offsets) of each row of `chunked`."""
+def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """Each row of `chunked`."""
     for batch in batches:
-        data, ends = (batch.column(batch.schema.get_field_index(c)) for c in ("data", "ends"))
         for i in range(len(batch)):
-            yield batch.slice(i, 1), np.frombuffer(data[i].as_py(), np.uint8), np.frombuffer(ends[i].as_py(), np.int64)
+            row = batch.slice(i, 1)
+            words, kinds, places, sizes = (cell(row, c) for c in ("words", "kinds", "places", "sizes"))
+            sizes = unpacked(sizes)
+            yield Chunk(row, unpacked_keys(words), unpacked(kinds), unpacked(places), np.repeat(np.arange(len(sizes)), sizes))
 
 
-def _sent(chunk: int, keys: np.ndarray, n: np.ndarray | None, buckets: int) -> pa.RecordBatch:
-    """Sorted keys as one row for each bucket."""
-    bucket = _bucket(keys, buckets)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    cut = lambda x, code: pa.array([code(part) for part in np.split(x, starts[1:])] if len(x) else [], pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[starts].astype(np.int32)), pa.array(np.full(len(starts), chunk)), cut(keys, np.ndarray.tobytes),
-         pa.nulls(len(starts), pa.binary()) if n is None else cut(n, packed)], ["bucket", "chunk", "keys", "n"])
+def cell(row: pa.RecordBatch, column: str):
+    """The value of a column in a batch of one row."""
+    return row.column(row.schema.get_field_index(column))[0].as_py()
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, parts, known, total = None, [], np.zeros(0, U64), np.zeros(0, np.int64)
-    for batch in batches:
-        for bucket, chunk, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
-            if bucket != current:
-                current, parts, known, total = bucket, [], np.zeros(0, U64), np.zeros(0, np.int64)
-            keys = np.frombuffer(keys, U64)
-            if chunk == COUNTED:
-                parts.append((keys, unpacked(n)))
-                continue
-            if parts:
-                known, counts = map(np.concatenate, zip(*parts))
-                order, parts = np.argsort(known, kind="stable"), []
-                known = known[order]
-                starts = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
-                known, total = known[starts], np.add.reduceat(counts[order], starts)
-            found = np.zeros(len(keys), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                found = np.where(known[at] == keys, total[at], 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), pa.array([bucket], pa.int32()), pa.array([packed(found)], pa.binary())],
-                ["chunk", "bucket", "n"])
+def _sent(chunk: int, keys: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Ascending keys and their counts as one row for each bucket."""
+    bucket = _bucket(keys, buckets)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    cut = lambda x, code: pa.array([code(part) for part in np.split(x, starts[1:])] if len(x) else [], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[starts].astype(np.int32)), pa.array(np.full(len(starts), chunk)), cut(keys, packed_keys), cut(n, packed)],
+        ["bucket", "chunk", "keys", "n"])
+
 
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of a bucket the sums over the whole bucket."""
+    current, rows = None, []
+
+    def summed() -> pa.RecordBatch:
+        keys = [unpacked_keys(row[1]) for row in rows]
+        ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
+        n = np.concatenate([unpacked(row[2]) for row in rows])[order]
+        found = np.empty(len(keys), np.int64)
+        found[order] = np.add.reduceat(n, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row[0] for row in rows]), pa.array(np.full(len(rows), current, np.int32)),
+             pa.array([packed(part) for part in np.split(found, ends[:-1])], pa.binary())], ["chunk", "bucket", "n"])
 
-def with_counts(chunks: DataFrame, training: DataFrame, start: Callable[[], Keys], words: int,
-                gathered: int = 1_000_000) -> DataFrame:
-    """Stored `chunks` with `found`, how often each distinct key of a chunk, in
-    ascending order, occurs in `training`, whose size is about `words`. `start`
-    returns a function from (bytes, offsets) to keys."""
-    buckets = ROUNDS * (1 + words // (ROUNDS * BUCKET_WORDS))
+    for batch in batches:
+        for bucket, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if bucket != current and rows:
+                yield summed()
+                rows = []
+            current = bucket
+            rows.append(row)
+    if rows:
+        yield summed()
+
+
+def with_counts(chunks: DataFrame, end: np.uint64, counts: int) -> DataFrame:
+    """Stored `chunks` with `found`, how often each distinct key of a chunk (see
+    `strings`), in ascending order, occurs in those chunks whose number has the
+    bit `counts`."""
+    size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    buckets = ROUNDS * (1 + size // (ROUNDS * BUCKET_WORDS))
     answers = None
     for turn in range(ROUNDS):
 
-        def own(keys: np.ndarray, turn: int = turn) -> np.ndarray:
-            keys = keys.ravel()
-            return keys[_bucket(keys, buckets) * ROUNDS // buckets == turn]
-
-        def count(batches: Iterator[pa.RecordBatch], own: Callable = own) -> Iterator[pa.RecordBatch]:
-            keys_of, parts, size = start(), [], 0
-            for _, data, offsets in pieces(batches, "text", PIECE):
-                parts.append(own(keys_of(data, offsets)))
-                size += len(parts[-1])
-                if size > gathered:
-                    yield _sent(COUNTED, *np.unique(np.concatenate(parts), return_counts=True), buckets)
-                    parts, size = [], 0
-            if size:
-                yield _sent(COUNTED, *np.unique(np.concatenate(parts), return_counts=True), buckets)
-
-        def ask(batches: Iterator[pa.RecordBatch], own: Callable = own) -> Iterator[pa.RecordBatch]:
-            keys_of = start()
-            for row, data, offsets in texts_of(batches):
-                yield _sent(row.column(0)[0].as_py(), np.unique(own(keys_of(data, offsets))), None, buckets)
-
-        sent = "bucket int, chunk long, keys binary, n binary"
-        asked = chunks.select("chunk", "data", "ends").mapInArrow(ask, sent)
-        both = training.select("text").mapInArrow(count, sent).unionByName(asked)
-        dealt = both.repartition(max(8, buckets // ROUNDS), "bucket").sortWithinPartitions("bucket", "chunk")
+        def send(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks_of(batches):
+                number, keys = cell(chunk.row, "chunk"), strings(chunk.hashed, chunk.owner, end)[0].ravel()
+                keys, n = counted(keys[_bucket(keys, ROUNDS) == turn])
+                yield _sent(number, keys, n if number & counts else 0 * n, buckets)
+
+        sent = chunks.mapInArrow(send, "bucket int, chunk long, keys binary, n binary")
+        dealt = sent.repartition(max(8, buckets // ROUNDS), "bucket").sortWithinPartitions("bucket", "chunk")
         found = stored(dealt.mapInArrow(_answers, "chunk long, bucket int, n binary"), "string-counts")
         answers = found if answers is None else answers.unionByName(found)
     listed = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("found"))
